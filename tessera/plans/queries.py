@@ -24,6 +24,7 @@ from tessera.session import fresh_dir
 from tessera.sources import adjacency as adj
 from tessera.sources import coordinate as coo
 from tessera.sources import edges as ed
+from tessera.sources import tables
 from tessera.sources.snapshot import snapshot
 
 
@@ -347,3 +348,19 @@ def label_rounds_restart(spark: SparkSession, folder: str) -> DataFrame:
 def distance_rounds_restart(spark: SparkSession, folder: str) -> DataFrame:
     store = SavedRounds(spark, fresh_dir(spark, "distance_rounds"))
     return sp.shortest_distances(Tables(spark, folder).weighted_links(), 0, 4, store=store)
+
+
+# ---- catalog tables ------------------------------------------------------------------
+
+def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    lines = Tables(spark, folder).lines("coo_lines").where(F.col("path").startswith("M/"))
+    root = fresh_dir(spark, "tables")
+    tables.load_table(spark, "m_matrix", lines, root, matrix="M")
+    return tables.load_table(spark, "m_matrix", lines, root, matrix="M").select("i", "j", "v")
+
+
+def multiply_tables_summary(spark: SparkSession, folder: str) -> DataFrame:
+    lines = Tables(spark, folder).lines("coo_lines")
+    root = fresh_dir(spark, "tables")
+    tables.multiply_tables(spark, lines, root)
+    return tables.multiply_tables(spark, lines, root)
