@@ -59,25 +59,25 @@ def read_matrix_text(spark: SparkSession, path: str) -> DataFrame:
     """Read back ``i,j,v`` lines written by :func:`write_matrix`."""
     f = F.split(F.col("value"), ",")
     return spark.read.text(path).select(
-        F.get(f, 0).cast("bigint").alias("i"),
-        F.get(f, 1).cast("bigint").alias("j"),
-        F.nullif(F.get(f, 2), F.lit("")).cast("double").alias("v"),
+        F.get(f, 0).try_cast("bigint").alias("i"),
+        F.get(f, 1).try_cast("bigint").alias("j"),
+        F.get(f, 2).try_cast("double").alias("v"),
     )
 
 
 def read_sizes_text(spark: SparkSession, path: str) -> DataFrame:
     f = F.split(F.col("value"), "\t")
     return spark.read.text(path).select(
-        F.get(f, 0).cast("bigint").alias("label"), F.get(f, 1).cast("bigint").alias("size")
+        F.get(f, 0).try_cast("bigint").alias("label"), F.get(f, 1).try_cast("bigint").alias("size")
     )
 
 
 def read_distances_text(spark: SparkSession, path: str) -> DataFrame:
     """Read back ``id dist`` lines; the unreached marker becomes NULL again."""
     f = F.split(F.col("value"), " ")
-    dist = F.get(f, 1).cast("bigint")
+    dist = F.get(f, 1).try_cast("bigint")
     return spark.read.text(path).select(
-        F.get(f, 0).cast("bigint").alias("id"),
+        F.get(f, 0).try_cast("bigint").alias("id"),
         F.when(dist != F.lit(UNREACHED), dist).alias("dist"),
     )
 
