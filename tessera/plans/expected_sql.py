@@ -382,13 +382,10 @@ EXPECTED = {
     "read_edges": GOOD_EDGE_LINES_SQL,
     "read_matrix_lenient": LENIENT_MATRIX_LINES_SQL,
     "matrix_lines_quarantine": GOOD_MATRIX_LINES_SQL,
-    "stream_matrix_lines_ingest": GOOD_MATRIX_LINES_SQL,
     "multiply_text_lenient_sorted": f"""
 WITH {_COORDINATE_LINES},
 m AS (SELECT i, j, v FROM coo_parsed WHERE matrix = 'M'),
 n AS (SELECT i, j, v FROM coo_parsed WHERE matrix = 'N')
 SELECT m.i AS i, n.j AS j, sum(m.v * n.v) + 0.0 AS v FROM m JOIN n ON m.j = n.i GROUP BY m.i, n.j
 """,
-    "apply_link_events": MERGED_LINKS_SQL,
-    "stream_link_upserts": MERGED_LINKS_SQL,
 }
