@@ -10,6 +10,7 @@ value of a hot vertex) to meet the arcs where they already are.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +33,14 @@ class PreparedArcs:
         checkpoint_root(spark)
         self.columns = [c for c in arcs.columns if c != "src"]
         spread = spread or self.columns
+        # The input is read three times below (two counting passes and the checkpoint);
+        # keeping it for the preparation avoids parsing it again each time.
+        arcs = arcs.persist(StorageLevel.MEMORY_AND_DISK)
         self.hot: HotKeys = find_hot_keys(arcs, "src", target_rows=target_rows)
         partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         salted = salt_many(arcs, "src", self.hot, spread)
         self.arcs = salted.repartition(partitions, "src", "salt").checkpoint(eager=True)
+        arcs.unpersist()
 
     def expand(self, frontier: DataFrame, key: str = "id") -> DataFrame:
         """Join frontier rows (``key`` plus values) with their out-arcs.
