@@ -3,7 +3,7 @@
 :func:`skew_join` finds hot keys on both inputs (see :mod:`tessera.operators.skew`),
 spreads the hot side of each hot key over several salt values and copies the other side
 once per salt value.  Non-hot keys keep salt 0, so for data without hot keys the plan is an
-ordinary shuffled (or broadcast, when Spark judges one side small) equi-join.
+ordinary shuffled (or broadcast, when Spark estimates one side small) equi-join.
 """
 
 from __future__ import annotations
