@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, licenses, quality, sharding
+from tessera.llm import bpe, exact, language, licenses, packing, quality, sharding
 from tessera.plans.datasets import Tables
 
 
@@ -23,6 +23,12 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(documents(spark, folder))
 
 
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Sequence and offset of every piece of every document."""
+    ranks = bpe.read_ranks(bpe.vocabulary_file(tokenizers, "byte_bpe_50k.json"))
+    return packing.pack(packing.token_pieces(documents(spark, folder), ranks, with_ids=False))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts and the row of each that stays."""
     return exact.exact_duplicates(documents(spark, folder))
