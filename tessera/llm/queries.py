@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, licenses, packing, quality, sharding
+from tessera.llm import bpe, exact, language, licenses, packing, quality, repeats, sharding
 from tessera.plans.datasets import Tables
 
 
@@ -48,6 +48,12 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is removed from every text because an earlier document has it too."""
+    found = repeats.without_repeats(documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", f"{repeats.REPORT}.*")
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every text, learned from four of five labelled documents."""
     docs = documents(spark, folder)
