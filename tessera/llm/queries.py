@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, licenses, packing, quality, repeats, sharding
+from tessera.llm import bpe, exact, language, licenses, packing, quality, repeats, sharding, similar
 from tessera.plans.datasets import Tables
 
 
@@ -54,6 +54,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", f"{repeats.REPORT}.*")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of texts that share at least 90 % of their three-word shingles."""
+    return similar.near_duplicates(documents(spark, folder), words=3, percent=90)
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every text, learned from four of five labelled documents."""
     docs = documents(spark, folder)
