@@ -78,6 +78,13 @@ class Block:
         #: NULL ids are larger than all others.
         self.ids = self.rows["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
 
+    def only(self, places: np.ndarray) -> Block:
+        """A block of some of the documents."""
+        part = object.__new__(Block)
+        part.rows, part.ids, part.missing = self.rows.take(pa.array(places)), self.ids[places], self.missing[places]
+        part.sizes, part.starts, part.text = self.sizes[places], self.starts[places], self.text
+        return part
+
     def texts(self):
         """Each document's bytes, or None."""
         for start, size, missing in zip(self.starts.tolist(), self.sizes.tolist(), self.missing.tolist()):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, licenses, packing, quality, repeats, sharding, similar
+from tessera.llm import bpe, exact, language, language_model, licenses, packing, quality, repeats, sharding, similar
 from tessera.plans.datasets import Tables
 
 
@@ -67,6 +67,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10-likelihood of every text, learned from four of five documents."""
+    held_out = language.fold(5) == 1
+    return language_model.score(documents(spark, folder), ~held_out).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def encoded_texts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every text's token ids and of the text decoded from them."""
     ranks = bpe.read_ranks(bpe.vocabulary_file(tokenizers, "byte_bpe_50k.tiktoken"))
