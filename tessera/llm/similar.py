@@ -14,10 +14,11 @@ The boundary is where one costs as much as the other, and sets just above it do
 that no pair of sizes is missed.  Rarity comes from a sketch of fixed size that counts the
 n-grams of all documents; an inexact count may cost time but never a link.
 
-Sets that meet under a key all get the same leader, the one with the most frequent n-grams,
-which is often what copies were made from.  Sets with a common leader are compared exactly
-in one task, or in several if they are many, by walking from set to similar set.  A large
-group of near copies is thus never written out as pairs.
+Similar large sets share several keys, and a set of which fewer keys are shared at all is
+left out.  The other sets that meet under a key all get the same leader, the one with the
+smallest id.  Sets with a common leader are compared exactly in one task, or in several if
+they are many, by walking from set to similar set.  A large group of near copies is thus
+never written out as pairs.
 
 A text without words, or a NULL one, has an empty set and links with nothing; one with
 fewer words than an n-gram is a set of one.  A row without an id joins the group of equal
@@ -48,6 +49,8 @@ SAMPLE_DOCUMENTS = 500
 #: N-grams that one task compares at once.
 TASK_GRAMS = 2_000_000
 MAX_WORDS = 1_000_000
+#: Bits of the filter that spares most other documents the way to the comparison.
+FILTER_BITS = 1 << 20
 
 
 class WordHashes(dict):
@@ -119,6 +122,15 @@ class Keys:
         #: A smaller set is only similar to an equal one.
         self.smallest = -(-percent // (100 - percent))
 
+    def shared(self, size: int) -> int:
+        """How many single n-grams a set of this size looks up beyond the first that must match."""
+        return 1 + size // 20
+
+    def needed(self, size: int) -> int:
+        """How many keys a set has in common with any similar one."""
+        least = -(-self.percent * size // 100)
+        return 1 if least <= self.boundary else self.shared(least)
+
     def rarest(self, grams: np.ndarray, shared: int) -> np.ndarray:
         """N-grams of which any similar set has at least ``shared`` among its own."""
         number = len(grams) - -(-self.percent * len(grams) // 100) + shared
@@ -132,12 +144,12 @@ class Keys:
         if len(grams) < self.smallest:
             return grams[:0]
         keys = []
-        if self.percent * len(grams) <= 100 * self.boundary:
+        if -(-self.percent * len(grams) // 100) <= self.boundary:
             rare = np.sort(self.rarest(grams, 2))
             a, b = np.triu_indices(len(rare), 1)
             keys.append((rare[a] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ rare[b])
         if len(grams) > self.boundary:
-            keys.append(self.rarest(grams, 1))
+            keys.append(self.rarest(grams, self.shared(len(grams))))
         return np.unique(np.concatenate(keys))
 
     def with_boundary(self, sample: list[np.ndarray]) -> Keys:
@@ -153,27 +165,26 @@ class Keys:
 
 
 def led_sets(docs: DataFrame, representatives: DataFrame, keys: Keys, words: int) -> DataFrame:
-    """(leader, doc_id, size) of all sets that meet another one, the leader included."""
+    """(leader, doc_id, size) of all sets that may have a similar one, the leader included."""
     shared = docs.sparkSession.sparkContext.broadcast(keys)
 
     def run(batches):
         shingle, keys = Shingler(words), shared.value
         for ids, texts in slices(batches):
-            found, ranks, sizes = [], [], []
-            for doc_id, text in zip(ids, texts):
-                grams = shingle(text)
-                found.append(keys(grams))
-                common = int(min(keys.counts[(grams % np.uint64(COUNTERS)).astype("i8")].mean() * 16, 2**31 - 1)) if len(grams) else 0
-                ranks.append(common << 32 | xxhash.xxh32_intdigest(str(doc_id)))
-                sizes.append(len(grams))
+            sets = [shingle(text) for text in texts]
+            found = [keys(grams) for grams in sets]
             offsets = np.cumsum([0, *map(len, found)], dtype="<i4")
             values = pa.ListArray.from_arrays(offsets, np.concatenate(found).view("<i8"))
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ranks, pa.int64()), values], names=["doc_id", "size", "rank", "keys"])
+            sizes = [*map(len, sets)]
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array([*map(keys.needed, sizes)], pa.int64()), values], names=["doc_id", "size", "needed", "keys"])
 
-    keyed = id_and_text(docs).mapInArrow(run, "doc_id long, size long, rank long, keys array<long>").where("size(keys) > 0")
-    rows = keyed.join(representatives, "doc_id", "left_semi").select("doc_id", "size", "rank", F.explode("keys").alias("key"))
-    leaders = rows.groupBy("key").agg(F.max_by("doc_id", "rank").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return staged(rows.join(leaders.select("key", "leader"), "key").select("leader", "doc_id", "size").distinct(), "led-sets")
+    keyed = id_and_text(docs).mapInArrow(run, "doc_id long, size long, needed long, keys array<long>").where("size(keys) > 0")
+    keyed = staged(keyed.join(representatives, "doc_id", "left_semi"), "keys")
+    rows = keyed.select("doc_id", F.explode("keys").alias("key"))
+    leaders = rows.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").select("key", "leader")
+    met = rows.join(leaders, "key").groupBy("doc_id").agg(F.count("*").alias("met"), F.collect_set("leader").alias("leaders"))
+    found = keyed.select("doc_id", "size", "needed").join(met, "doc_id").where("met >= needed")
+    return staged(found.select(F.explode("leaders").alias("leader"), "doc_id", "size").distinct(), "led-sets")
 
 
 def links_within(table: pa.Table, percent: int) -> pa.Table:
@@ -216,14 +227,20 @@ def links(docs: DataFrame, led: DataFrame, words: int, percent: int) -> DataFram
     tasks = led.join(parts, "leader").select("doc_id", "leader", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     tasks = tasks.groupBy("doc_id").agg(F.collect_list(F.struct("leader", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))).alias("tasks"))
 
+    compared = led.select(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")).distinct().toPandas()["bit"]
+    bits = np.zeros(FILTER_BITS, bool)
+    bits[compared.to_numpy("i8")] = True
+    bits = np.packbits(bits)
+
     def run(batches):
-        shingle = Shingler(words)
+        shingle, wanted = Shingler(words), np.unpackbits(bits)
         for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1)
-                yield pa.record_batch([row.column(0), pa.array([shingle(row.column(1)[0].as_py()).tobytes()], pa.binary()), row.column(2)], names=["doc_id", "grams", "tasks"])
+            batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()] > 0))
+            for ids, texts in slices([batch]):
+                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([shingle(text).tobytes() for text in texts], pa.binary())], names=["doc_id", "grams"])
 
-    sets = id_and_text(docs).join(tasks, "doc_id").mapInArrow(run, "doc_id long, grams binary, tasks array<struct<leader:long,a:int,b:int>>")
+    marked = id_and_text(docs).withColumn("bit", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+    sets = marked.mapInArrow(run, "doc_id long, grams binary").join(tasks, "doc_id")
     return (
         sets.select("doc_id", "grams", F.explode("tasks").alias("task"))
         .select("doc_id", "grams", "task.*")
