@@ -14,9 +14,10 @@ The boundary is where one costs as much as the other, and sets just above it do
 that no pair of sizes is missed.  Rarity comes from a sketch of fixed size that counts the
 n-grams of all documents; an inexact count may cost time but never a link.
 
-Similar large sets share several keys, and a set of which fewer keys are shared at all is
-left out.  The other sets that meet under a key all get the same leader, the one with the
-smallest id.  Sets with a common leader are compared exactly in one task, or in several if
+Similar large sets share several keys, at least half of them either with up to two other
+sets or with more.  Two sets that share enough keys of the first kind are compared.  Of the
+second kind, all sets under a key get the same leader, the one with the smallest id, unless
+they have too few such keys for any similar set.  Sets with a common leader are compared exactly in one task, or in several if
 they are many, by walking from set to similar set.  A large group of near copies is thus
 never written out as pairs.
 
@@ -180,11 +181,22 @@ def led_sets(docs: DataFrame, representatives: DataFrame, keys: Keys, words: int
 
     keyed = id_and_text(docs).mapInArrow(run, "doc_id long, size long, needed long, keys array<long>").where("size(keys) > 0")
     keyed = staged(keyed.join(representatives, "doc_id", "left_semi"), "keys")
-    rows = keyed.select("doc_id", F.explode("keys").alias("key"))
-    leaders = rows.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").select("key", "leader")
-    met = rows.join(leaders, "key").groupBy("doc_id").agg(F.count("*").alias("met"), F.collect_set("leader").alias("leaders"))
-    found = keyed.select("doc_id", "size", "needed").join(met, "doc_id").where("met >= needed")
-    return staged(found.select(F.explode("leaders").alias("leader"), "doc_id", "size").distinct(), "led-sets")
+    rows = keyed.select("doc_id", F.col("needed").cast("int").alias("needed"), F.explode("keys").alias("key"))
+    met = rows.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("c"), F.bit_xor("doc_id").alias("all"), F.min("needed").alias("needed")
+    )
+    # The exclusive or of three ids with the least and the largest is the one between.
+    between = F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("c"))
+    pair = lambda x, y: F.struct(x.alias("leader"), y.alias("doc_id"))
+    a, c = F.col("a"), F.col("c")
+    few = met.where("n BETWEEN 2 AND 3").select(
+        "needed", F.explode(F.when(F.col("n") == 2, F.array(pair(a, c))).otherwise(F.array(pair(a, c), pair(a, between), pair(between, c)))).alias("pair")
+    )
+    few = few.groupBy("pair").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("2 * n >= needed").select("pair.*")
+    few = few.unionByName(few.select("leader", F.col("leader").alias("doc_id")))
+    many = rows.join(met.where("n > 3").select("key", F.col("a").alias("leader")), "key").groupBy("doc_id", "needed")
+    many = many.agg(F.count("*").alias("n"), F.collect_set("leader").alias("leaders")).where("2 * n >= needed").select(F.explode("leaders").alias("leader"), "doc_id")
+    return staged(few.unionByName(many).distinct().join(keyed.select("doc_id", "size"), "doc_id"), "led-sets")
 
 
 def links_within(table: pa.Table, percent: int) -> pa.Table:
