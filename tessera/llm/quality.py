@@ -18,10 +18,11 @@ from collections.abc import Callable
 from functools import cached_property
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import id_and_text, map_texts, slices
+from tessera.llm.texts import arrow_schema, id_and_text, map_texts, slices
 
 SYMBOLS = b"#*$%&|<>"
 #: Documents on which costs and rejections are estimated.
@@ -105,22 +106,21 @@ def ordered_rules(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[str]:
     the cheaper ones first.
     """
 
+    schema = arrow_schema("rule string, cost double, rejected long")
+
     def run(batches):
-        spent, rejected = Counter(), Counter()
+        spent, rejected = dict.fromkeys(RULES, 0.0), dict.fromkeys(RULES, 0)
         for _, texts in slices(batches):
             for name, rule in RULES.items():
                 began = time.perf_counter()
                 rejected[name] += sum(rule(Measures(text)) for text in texts)
                 spent[name] += time.perf_counter() - began
-        yield from [pd.DataFrame([(n, spent[n], rejected[n]) for n in RULES], columns=["rule", "cost", "rejected"])]
-
-    def run_arrow(batches):
-        import pyarrow as pa
-
-        for frame in run(batches):
-            yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
+        yield pa.record_batch([pa.array(v, f.type) for v, f in zip((RULES, spent.values(), rejected.values()), schema)], schema=schema)
 
-    measured = id_and_text(docs).limit(sample).mapInArrow(run_arrow, "rule string, cost double, rejected long")
+    # Documents from all over the corpus, which no task has to gather.
+    every = docs.count() // sample + 1
+    sampled = id_and_text(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
+    measured = sampled.mapInArrow(run, "rule string, cost double, rejected long")
     totals = {r["rule"]: r for r in measured.groupBy("rule").agg(F.sum("cost").alias("cost"), F.sum("rejected").alias("rejected")).collect()}
     value = lambda name: (totals[name]["rejected"] / max(totals[name]["cost"], 1e-9), -totals[name]["cost"])
     return sorted(RULES, key=lambda name: value(name) if name in totals else (0, 0), reverse=True)
