@@ -13,9 +13,9 @@ import numpy as np
 HIDDEN = 32
 CLASS_WORDS = 32
 #: Documents side by side, and steps of a window, in training and in scoring.
-TRAIN_LANES, TRAIN_STEPS = 32, 16
+TRAIN_LANES, TRAIN_STEPS = 64, 32
 LANES, STEPS = 256, 32
-RATE = 0.004
+RATE = 0.01
 
 
 def new_weights(word_counts: np.ndarray, class_counts: np.ndarray) -> dict[str, np.ndarray]:
