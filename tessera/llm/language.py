@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import map_texts
 
 #: Labelled documents that a language's dictionary is taken from, and bytes of each.
-SAMPLE_DOCUMENTS = 256
-SAMPLE_BYTES = 1024
+SAMPLE_DOCUMENTS = 64
+SAMPLE_BYTES = 2048
 BLOCK_BYTES = 8192
-LEVEL = 3
+LEVEL = 9
 #: Smallest lead over the second language, as a share of its size.
 MARGIN = 0.02
 
