@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits.  ``[0-9]`` is ASCII-only in Java regexes,
-# so other scripts' digits do not match.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# so other scripts' digits do not match.  ``\z`` is the very end; ``$`` would also match
+# before a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional fraction and an optional E exponent:
 # 3, -2.0, 1.5E-5, 72.56, .5, 1.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Surrounding characters that coordinate and edge fields are trimmed of.
 FIELD_PAD = r"^[ \t\r]+|[ \t\r]+$"
 

@@ -262,13 +262,8 @@ def distances_per_source(
     edges = edges.select("src", "weight", "dst").where(F.col("weight").isNotNull())
     result = multi_source_distances(edges, sources, target_rows=target_rows)
     heads = edges.select(F.col("dst").alias("id")).distinct()
-    query_ids = [r[0] for r in sources.select("query_id").limit(MAX_BROADCAST_SOURCES + 1).collect()]
-    if len(query_ids) > MAX_BROADCAST_SOURCES:
-        raise ValueError(f"at most {MAX_BROADCAST_SOURCES} distance requests per run")
     # One output row per request and head, as the result promises.
-    grid = heads.withColumn(
-        "query_id", F.explode(F.array(*[F.lit(q).cast("bigint") for q in query_ids]))
-    )
+    grid = heads.join(sources.select("query_id"))
     return grid.join(result.state.select("query_id", "id", "dist"), ["query_id", "id"], "left").select(
         "query_id", "id", "dist"
     )

@@ -38,8 +38,16 @@ class PreparedArcs:
         arcs = arcs.persist(StorageLevel.MEMORY_AND_DISK)
         self.hot: HotKeys = find_hot_keys(arcs, "src", target_rows=target_rows)
         partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salted = salt_many(arcs, "src", self.hot, spread)
-        self.arcs = salted.repartition(partitions, "src", "salt").checkpoint(eager=True)
+        self.keys = ["src", "salt"] if self.hot else ["src"]
+        salted = salt_many(arcs, "src", self.hot, spread) if self.hot else arcs
+        # Adaptive execution would forget how the checkpoint is partitioned, and every
+        # round would shuffle the arcs again.
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            self.arcs = salted.repartition(partitions, *self.keys).checkpoint(eager=True)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         arcs.unpersist()
 
     def expand(self, frontier: DataFrame, key: str = "id") -> DataFrame:
@@ -47,5 +55,7 @@ class PreparedArcs:
 
         Returns the frontier's columns (``key`` renamed to ``src``) plus the arc columns.
         """
-        fr = salt_few(frontier.withColumnRenamed(key, "src"), "src", self.hot)
-        return fr.join(self.arcs, ["src", "salt"]).drop("salt")
+        frontier = frontier.withColumnRenamed(key, "src")
+        if self.hot:
+            frontier = salt_few(frontier, "src", self.hot)
+        return frontier.join(self.arcs, self.keys).drop("salt")

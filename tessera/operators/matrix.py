@@ -13,6 +13,9 @@ values give NULL partial products, which sums skip; -0.0 is normalised to 0.0 in
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,21 +58,22 @@ def join_entries(m: DataFrame, n: DataFrame, *, skew_target_rows: int | None = N
 def join_entries_broadcast(
     m: DataFrame, n: DataFrame, *, side: str = "n", max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """The entry join with one operand sent whole to every task.
+    """The entry join with one operand sent to every task, so that the other isn't moved.
 
-    The broadcast side's size is checked first (row count times a per-row bound); when it
-    is too large the join falls back to :func:`join_entries`, which shuffles both sides.
-    With a broadcast the other operand is read in place and never repartitioned.
+    The smaller operand is split by a hash of its key into pieces of at most ``max_bytes``
+    (row count times a per-row bound).  Each is broadcast in turn and meets the other
+    operand where it is read.
     """
-    small = n if side == "n" else m
-    rows = small.where(F.col("i" if side == "n" else "j").isNotNull()).count()
-    if rows * BROADCAST_ROW_BYTES > max_bytes:
-        return join_entries(m, n)
     left, right = _sides(m, n)
-    if side == "n":
-        joined = left.join(F.broadcast(right), F.col("m_j") == F.col("n_i"))
-    else:
-        joined = F.broadcast(left).join(right, F.col("m_j") == F.col("n_i"))
+    small, key = (right, "n_i") if side == "n" else (left, "m_j")
+    rows = small.where(F.col(key).isNotNull()).count()
+    pieces = max(1, math.ceil(rows * BROADCAST_ROW_BYTES / max_bytes))
+    parts = []
+    for piece in range(pieces):
+        part = F.broadcast(small.where(F.pmod(F.xxhash64(key), F.lit(pieces)) == piece) if pieces > 1 else small)
+        pair = (left, part) if side == "n" else (part, right)
+        parts.append(pair[0].join(pair[1], F.col("m_j") == F.col("n_i")))
+    joined = reduce(DataFrame.unionAll, parts)
     return joined.select(
         F.col("m_i").alias("i"),
         F.col("m_j").alias("k"),

@@ -46,6 +46,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, as Spark reports the paths of files."""
+    fs, jpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))

@@ -10,9 +10,13 @@ its two uses agree.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import qualified
+
 LINES_SCHEMA = "path string, line_no bigint, line string"
 
 
@@ -49,8 +53,9 @@ def read_text_lines(spark: SparkSession, path: str, base: str | None = None) ->
         "line",
     )
     if base is not None:
-        prefix = base.rstrip("/") + "/"
-        numbered = numbered.withColumn(
+        # File paths come with their scheme, local ones with one or three slashes.
+        prefix = re.sub("^file:/+", "file:/", qualified(spark, base)).rstrip("/") + "/"
+        numbered = numbered.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/")).withColumn(
             "path",
             F.when(
                 F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")

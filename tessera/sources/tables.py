@@ -33,7 +33,7 @@ def create_table(
 ) -> None:
     """Drop ``name`` if it exists and create it as an external table at ``location``."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    options = f"OPTIONS (sep '{sep}')" if fmt == "csv" else ""
+    options = f"OPTIONS (sep '{sep}', nullValue '\\\\N')" if fmt == "csv" else ""
     spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt} {options} LOCATION '{location}'")
 
 
