@@ -37,8 +37,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LATIN = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾", r"\s": r"\t-\r \x85\xa0"}
 
 #: States and encoded pieces that a worker keeps before it starts afresh.
-MAX_STATES = 150_000
-MAX_PIECES = 600_000
+MAX_STATES = 250_000
+MAX_PIECES = 900_000
 #: Bytes of a piece between two looks for tokens that are certain.
 LOOK_EVERY = 1 << 16
 #: Characters of a text up to which its pieces are listed at once.
