@@ -268,7 +268,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], part: int = 1 << 16) ->
 
     def text_of(ids) -> str:
         decoder = StreamingDecoder(tokens)
-        return "".join([decoder.feed(ids[i : i + part].to_pylist()) for i in range(0, len(ids), part)]) + decoder.feed((), final=True)
+        ids = ids.to_numpy()
+        return "".join([decoder.feed(ids[i : i + part].tolist()) for i in range(0, len(ids), part)]) + decoder.feed((), final=True)
 
     def run(batches):
         for batch in batches:
