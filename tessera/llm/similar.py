@@ -29,12 +29,14 @@ texts but isn't compared further.  Rows with the same id count as one document.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import staged
@@ -50,8 +52,8 @@ SAMPLE_DOCUMENTS = 500
 #: N-grams that one task compares at once.
 TASK_GRAMS = 2_000_000
 MAX_WORDS = 1_000_000
-#: Bits of the filter that spares most other documents the way to the comparison.
-FILTER_BITS = 1 << 20
+#: Bits of a filter (4 MB) and of each part in which it is built.
+FILTER_BITS, PART_BITS = 1 << 25, 1 << 15
 
 
 class WordHashes(dict):
@@ -82,6 +84,26 @@ class Shingler:
         return np.unique(grams ^ (grams >> np.uint64(32)))
 
 
+def may_be_among(values: DataFrame) -> Callable[[str], Column]:
+    """A test for columns: true for all values of a one-column table and for few others.
+
+    The filter has the same size for any table; with very many values it only spares less.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
+    parts = values.select(bit(values.columns[0]).alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).alias("part"))
+    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), "u1")
+    for row in parts.agg(F.bitmap_construct_agg((F.col("bit") % PART_BITS).cast("long")).alias("bits")).collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], "u1")
+    shared = values.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        places = places.to_numpy()
+        return pd.Series((shared.value[places >> 3] >> (places & 7)) & 1 > 0)
+
+    return lambda column: is_set(bit(column))
+
+
 def described_sets(docs: DataFrame, words: int) -> DataFrame:
     """Size and 128-bit hash of each set, and counts of all n-grams in rows of their own."""
 
@@ -165,7 +187,15 @@ class Keys:
         return Keys(self.counts, self.percent, int(2 * min(length, 8) * 100 / (100 - self.percent)))
 
 
-def led_sets(docs: DataFrame, representatives: DataFrame, keys: Keys, words: int) -> DataFrame:
+def without_copies(docs: DataFrame, sets: DataFrame, equal: DataFrame) -> DataFrame:
+    """Id and text of the first document of each set; only rows that may be copies are moved."""
+    copies = sets.join(equal, "set").where("doc_id <> first").select("doc_id")
+    texts, copied = id_and_text(docs).where("doc_id IS NOT NULL"), may_be_among(copies)
+    first = texts.where(copied("doc_id")).join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    return texts.where(~copied("doc_id")).unionByName(first)
+
+
+def led_sets(docs: DataFrame, keys: Keys, words: int) -> DataFrame:
     """(leader, doc_id, size) of all sets that may have a similar one, the leader included."""
     shared = docs.sparkSession.sparkContext.broadcast(keys)
 
@@ -179,30 +209,32 @@ def led_sets(docs: DataFrame, representatives: DataFrame, keys: Keys, words: int
             sizes = [*map(len, sets)]
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array([*map(keys.needed, sizes)], pa.int64()), values], names=["doc_id", "size", "needed", "keys"])
 
-    keyed = id_and_text(docs).mapInArrow(run, "doc_id long, size long, needed long, keys array<long>").where("size(keys) > 0")
-    keyed = staged(keyed.join(representatives, "doc_id", "left_semi"), "keys")
+    keyed = docs.mapInArrow(run, "doc_id long, size long, needed long, keys array<long>")
+    keyed = staged(keyed.where("size(keys) > 0"), "keys")
     rows = keyed.select("doc_id", F.col("needed").cast("int").alias("needed"), F.explode("keys").alias("key"))
     met = rows.groupBy("key").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("c"), F.bit_xor("doc_id").alias("all"), F.min("needed").alias("needed")
     )
+    met = staged(met.where("n > 1"), "met")
     # The exclusive or of three ids with the least and the largest is the one between.
     between = F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("c"))
     pair = lambda x, y: F.struct(x.alias("leader"), y.alias("doc_id"))
     a, c = F.col("a"), F.col("c")
-    few = met.where("n BETWEEN 2 AND 3").select(
+    few = met.where("n <= 3").select(
         "needed", F.explode(F.when(F.col("n") == 2, F.array(pair(a, c))).otherwise(F.array(pair(a, c), pair(a, between), pair(between, c)))).alias("pair")
     )
     few = few.groupBy("pair").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("2 * n >= needed").select("pair.*")
     few = few.unionByName(few.select("leader", F.col("leader").alias("doc_id")))
-    many = rows.join(met.where("n > 3").select("key", F.col("a").alias("leader")), "key").groupBy("doc_id", "needed")
+    common = met.where("n > 3").select("key", F.col("a").alias("leader"))
+    many = rows.where(may_be_among(common.select("key"))("key")).join(common, "key").groupBy("doc_id", "needed")
     many = many.agg(F.count("*").alias("n"), F.collect_set("leader").alias("leaders")).where("2 * n >= needed").select(F.explode("leaders").alias("leader"), "doc_id")
     return staged(few.unionByName(many).distinct().join(keyed.select("doc_id", "size"), "doc_id"), "led-sets")
 
 
-def links_within(table: pa.Table, percent: int) -> pa.Table:
-    """Links that connect all similar sets of a table, found by walking from set to set."""
+def links_within(table: pa.Table, percent: int, shingle: Shingler) -> pa.Table:
+    """Links that connect all similar texts of a table, found by walking from set to set."""
     ids = table["doc_id"].to_numpy()
-    sets = [np.frombuffer(grams, "<u8") for grams in table["grams"].to_pylist()]
+    sets = [shingle(zstandard.decompress(text)) for text in table["text"].to_pylist()]
     sizes = np.array([*map(len, sets)])
     values, grams = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
@@ -239,25 +271,18 @@ def links(docs: DataFrame, led: DataFrame, words: int, percent: int) -> DataFram
     tasks = led.join(parts, "leader").select("doc_id", "leader", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     tasks = tasks.groupBy("doc_id").agg(F.collect_list(F.struct("leader", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))).alias("tasks"))
 
-    compared = led.select(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")).distinct().toPandas()["bit"]
-    bits = np.zeros(FILTER_BITS, bool)
-    bits[compared.to_numpy("i8")] = True
-    bits = np.packbits(bits)
-
     def run(batches):
-        shingle, wanted = Shingler(words), np.unpackbits(bits)
-        for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()] > 0))
-            for ids, texts in slices([batch]):
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([shingle(text).tobytes() for text in texts], pa.binary())], names=["doc_id", "grams"])
-
-    marked = id_and_text(docs).withColumn("bit", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
-    sets = marked.mapInArrow(run, "doc_id long, grams binary").join(tasks, "doc_id")
+        for ids, texts in slices(batches):
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([*map(zstandard.compress, texts)], pa.binary())], names=["doc_id", "text"])
+
+    # Texts are moved, as they take less room than their sets.
+    texts = docs.where(may_be_among(led.select("doc_id"))("doc_id")).mapInArrow(run, "doc_id long, text binary").join(tasks, "doc_id")
+    shingle = Shingler(words)
     return (
-        sets.select("doc_id", "grams", F.explode("tasks").alias("task"))
-        .select("doc_id", "grams", "task.*")
+        texts.select("doc_id", "text", F.explode("tasks").alias("task"))
+        .select("doc_id", "text", "task.*")
         .groupBy("leader", "a", "b")
-        .applyInArrow(lambda table: links_within(table, percent), "src long, dst long")
+        .applyInArrow(lambda table: links_within(table, percent, shingle), "src long, dst long")
     )
 
 
@@ -266,12 +291,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     described = described_sets(docs, words)
     rows = described.where("part IS NULL").select("doc_id", "size", "set")
     equal = rows.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("first"))
-    representatives = equal.select(F.col("first").alias("doc_id"))
     shingle = Shingler(words)
     sample = [shingle(row["text"]) for row in id_and_text(docs).limit(SAMPLE_DOCUMENTS).collect()]
     keys = Keys(gram_counts(described), percent).with_boundary(sample)
-    led = led_sets(docs, representatives, keys, words)
-    groups = connected_components(staged(links(docs, led, words, percent), "links"))
+    led = led_sets(without_copies(docs, rows, equal), keys, words)
+    led_texts = id_and_text(docs).where("text IS NOT NULL")
+    groups = connected_components(staged(links(led_texts, led, words, percent), "links"))
     labelled = equal.join(groups, F.col("first") == F.col("id"), "left").select("set", F.coalesce("label", "first").alias("component_id"))
     full = rows.where("size > 0").join(labelled, "set").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
     return full.unionByName(rows.where("size = 0").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id")))
