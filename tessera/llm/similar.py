@@ -29,14 +29,12 @@ texts but isn't compared further.  Rows with the same id count as one document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import staged
@@ -84,24 +82,19 @@ class Shingler:
         return np.unique(grams ^ (grams >> np.uint64(32)))
 
 
-def may_be_among(values: DataFrame) -> Callable[[str], Column]:
-    """A test for columns: true for all values of a one-column table and for few others.
+def filter_of(values: DataFrame) -> DataFrame:
+    """A filter of the values of a one-column table: 4 MB at most, however many there are."""
+    bit = F.pmod(F.xxhash64(values.columns[0]), F.lit(FILTER_BITS))
+    parts = values.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).alias("part"))
+    return staged(parts.agg(F.bitmap_construct_agg(F.col("bit") % PART_BITS).alias("bits")), "filter")
 
-    The filter has the same size for any table; with very many values it only spares less.
-    """
-    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
-    parts = values.select(bit(values.columns[0]).alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).alias("part"))
-    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), "u1")
-    for row in parts.agg(F.bitmap_construct_agg((F.col("bit") % PART_BITS).cast("long")).alias("bits")).collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], "u1")
-    shared = values.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    @F.pandas_udf("boolean")
-    def is_set(places: pd.Series) -> pd.Series:
-        places = places.to_numpy()
-        return pd.Series((shared.value[places >> 3] >> (places & 7)) & 1 > 0)
-
-    return lambda column: is_set(bit(column))
+def filtered(rows: DataFrame, column: str, values: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows with a value that may be in a filter, or with ``left_anti`` those that surely have none."""
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    byte = F.conv(F.hex(F.substring("bits", (bit % PART_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(values), (F.floor(bit / PART_BITS) == F.col("part")) & is_set, how)
 
 
 def described_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -190,9 +183,9 @@ class Keys:
 def without_copies(docs: DataFrame, sets: DataFrame, equal: DataFrame) -> DataFrame:
     """Id and text of the first document of each set; only rows that may be copies are moved."""
     copies = sets.join(equal, "set").where("doc_id <> first").select("doc_id")
-    texts, copied = id_and_text(docs).where("doc_id IS NOT NULL"), may_be_among(copies)
-    first = texts.where(copied("doc_id")).join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    return texts.where(~copied("doc_id")).unionByName(first)
+    texts, copied = id_and_text(docs).where("doc_id IS NOT NULL"), filter_of(copies)
+    first = filtered(texts, "doc_id", copied).join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    return filtered(texts, "doc_id", copied, "left_anti").unionByName(first)
 
 
 def led_sets(docs: DataFrame, keys: Keys, words: int) -> DataFrame:
@@ -226,7 +219,7 @@ def led_sets(docs: DataFrame, keys: Keys, words: int) -> DataFrame:
     few = few.groupBy("pair").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("2 * n >= needed").select("pair.*")
     few = few.unionByName(few.select("leader", F.col("leader").alias("doc_id")))
     common = met.where("n > 3").select("key", F.col("a").alias("leader"))
-    many = rows.where(may_be_among(common.select("key"))("key")).join(common, "key").groupBy("doc_id", "needed")
+    many = filtered(rows, "key", filter_of(common.select("key"))).join(common, "key").groupBy("doc_id", "needed")
     many = many.agg(F.count("*").alias("n"), F.collect_set("leader").alias("leaders")).where("2 * n >= needed").select(F.explode("leaders").alias("leader"), "doc_id")
     return staged(few.unionByName(many).distinct().join(keyed.select("doc_id", "size"), "doc_id"), "led-sets")
 
@@ -276,7 +269,7 @@ def links(docs: DataFrame, led: DataFrame, words: int, percent: int) -> DataFram
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([*map(zstandard.compress, texts)], pa.binary())], names=["doc_id", "text"])
 
     # Texts are moved, as they take less room than their sets.
-    texts = docs.where(may_be_among(led.select("doc_id"))("doc_id")).mapInArrow(run, "doc_id long, text binary").join(tasks, "doc_id")
+    texts = filtered(docs, "doc_id", filter_of(led.select("doc_id"))).mapInArrow(run, "doc_id long, text binary").join(tasks, "doc_id")
     shingle = Shingler(words)
     return (
         texts.select("doc_id", "text", F.explode("tasks").alias("task"))
