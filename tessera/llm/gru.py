@@ -8,6 +8,8 @@ the same ending, and the caller knows their share of the class.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 
 HIDDEN = 32
@@ -16,6 +18,8 @@ CLASS_WORDS = 32
 TRAIN_LANES, TRAIN_STEPS = 64, 32
 LANES, STEPS = 256, 32
 RATE = 0.01
+#: Stands where a lane has no symbol left.
+NOTHING = -1
 
 
 def new_weights(word_counts: np.ndarray, class_counts: np.ndarray) -> dict[str, np.ndarray]:
@@ -84,22 +88,34 @@ class Network:
             found[at] += inner[np.arange(len(at)), symbols[at] % CLASS_WORDS]
         return found
 
-    def train(self, symbols: np.ndarray, begins: np.ndarray) -> None:
-        """Learns from texts one after the other; ``begins`` marks their first symbols.
+    def train(self, symbols: np.ndarray, starts: np.ndarray, end: int) -> None:
+        """Learns every symbol of some texts once.
 
-        Truncated backpropagation: states are carried from window to window, gradients
-        aren't.
+        ``starts`` and ``end`` are those of :meth:`score`.  A lane takes the next text when
+        it has ended one, and carries the state of a text to its last symbol; gradients go
+        back over :data:`TRAIN_STEPS` symbols at most.  Where few lanes are left, windows are
+        longer, so that an update always rests on about as many symbols.
         """
-        steps = len(symbols) // TRAIN_LANES
-        if not steps:
-            return
-        lanes = symbols[: steps * TRAIN_LANES].reshape(TRAIN_LANES, steps).T
-        fresh = begins[: steps * TRAIN_LANES].reshape(TRAIN_LANES, steps).T
-        state = np.zeros((TRAIN_LANES, HIDDEN), "f4")
-        before = np.full(TRAIN_LANES, symbols[-1])
-        for at in range(0, steps, TRAIN_STEPS):
-            state = self.train_window(state, np.vstack([before, lanes[at : at + TRAIN_STEPS]]), fresh[at : at + TRAIN_STEPS])
-            before = lanes[min(at + TRAIN_STEPS, steps) - 1]
+        filled = [(0, lane) for lane in range(min(TRAIN_LANES, len(starts) - 1))]
+        texts = [[] for _ in filled]
+        for first, after in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            size, lane = filled[0]
+            heapq.heapreplace(filled, (size + after - first, lane))
+            texts[lane].append(np.arange(first, after))
+        lanes = sorted(map(np.concatenate, texts), key=len, reverse=True)
+        begins = np.zeros(len(symbols), bool)
+        begins[starts[:-1]] = True
+        at, state, before = 0, np.zeros((len(lanes), HIDDEN), "f4"), np.full(len(lanes), end)
+        while lanes:
+            steps = min(max(TRAIN_STEPS, TRAIN_LANES * TRAIN_STEPS // len(lanes)), len(lanes[0]) - at)
+            window, fresh = np.full((steps, len(lanes)), NOTHING), np.zeros((steps, len(lanes)), bool)
+            for lane, places in enumerate(lanes):
+                places = places[at : at + steps]
+                window[: len(places), lane], fresh[: len(places), lane] = symbols[places], begins[places]
+            state = self.train_window(state, np.vstack([before, window]), fresh)
+            at += steps
+            lanes = [places for places in lanes if len(places) > at]
+            state, before = state[: len(lanes)], window[-1, : len(lanes)]
 
     def train_window(self, state: np.ndarray, symbols: np.ndarray, fresh: np.ndarray) -> np.ndarray:
         w, steps = self.weights, len(fresh)
@@ -110,7 +126,9 @@ class Network:
             kept.append((state, *rest))
             states.append(after)
             state = after
-        flat, following = np.concatenate(states), symbols[1:].ravel()
+        following = symbols[1:].ravel()
+        learned = np.flatnonzero(following != NOTHING)
+        flat, following = np.concatenate(states)[learned], following[learned]
         grads = {name: np.zeros_like(value) for name, value in w.items()}
         error = np.exp(log_softmax(flat @ w["class"] + w["class_bias"]))
         error[np.arange(len(flat)), self.classes(following)] -= 1
@@ -121,19 +139,28 @@ class Network:
             error[np.arange(len(at)), following[at] % CLASS_WORDS] -= 1
             grads["word"][group], grads["word_bias"][group] = flat[at].T @ error, error.sum(axis=0)
             back[at] += error @ w["word"][group].T
-        back = back.reshape(steps, -1, HIDDEN)
-        later, inputs = np.zeros_like(state), []
+        errors = np.zeros((steps * len(state), HIDDEN), "f4")
+        errors[learned] = back
+        errors = errors.reshape(steps, -1, HIDDEN)
+        before, keep, reset, new, s = map(np.stack, zip(*kept))
+        # What reaches the gates and the new state of a step, for each unit of its error.
+        by_new = (1 - keep) * (1 - new * new)
+        by_keep, by_reset = (before - new) * keep * (1 - keep), by_new * s * reset * (1 - reset)
+        slopes = np.stack([by_keep, by_reset, by_new * reset], axis=2)
+        later, back_through = np.zeros_like(state), np.ascontiguousarray(w["state"].T)
+        goes_on = ~fresh[:, :, None]
         for at in reversed(range(steps)):
-            before, keep, reset, new, s = kept[at]
-            d = back[at] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (before - new) * keep * (1 - keep)
-            d_reset = d_new * s * reset * (1 - reset)
-            d_state = np.hstack([d_keep, d_reset, d_new * reset])
-            grads["state"] += before.T @ d_state
-            later = (d * keep + d_state @ w["state"].T) * ~fresh[at][:, None]
-            inputs.append(np.hstack([d_keep, d_reset, d_new]))
-        np.add.at(grads["input"], symbols[:-1][::-1].ravel(), np.concatenate(inputs))
+            d = errors[at]
+            if (at + 1) % TRAIN_STEPS:
+                d += later
+            later = (d[:, None] * slopes[at]).reshape(len(d), -1) @ back_through
+            later = (later + d * keep[at]) * goes_on[at]
+        grads["state"] = before.reshape(-1, HIDDEN).T @ (errors[:, :, None] * slopes).reshape(-1, 3 * HIDDEN)
+        slopes[:, :, 2] = by_new
+        inputs, symbols = (errors[:, :, None] * slopes).reshape(-1, 3 * HIDDEN), symbols[:-1].ravel()
+        order = np.argsort(symbols, kind="stable")
+        distinct, first = np.unique(symbols[order], return_index=True)
+        grads["input"][distinct] = np.add.reduceat(inputs[order], first)
         self.update(grads, 1 / flat.shape[0])
         return state
 

@@ -6,8 +6,9 @@ from all training documents:
 1. Blocks of documents send each distinct word once, with its count.
 2. Buckets of words add the counts up and answer each block for the words it has, so that
    no task needs the vocabulary of the corpus.
-3. A gated recurrent network (:mod:`tessera.llm.gru`) learns from a part of every block in a
-   few rounds.  Tasks train on their own, and their weights are averaged.
+3. A gated recurrent network (:mod:`tessera.llm.gru`) learns every training document once, a
+   part of each block in each of a few rounds.  Tasks train on their own, and their weights
+   are averaged after a round.
 4. Blocks are scored with the network and the counts of their words.
 
 A NULL or empty text has only its end.  A word not seen in training counts as one more
@@ -32,8 +33,6 @@ from tessera.llm.texts import arrow_schema
 FREQUENT = 1024
 ENDINGS = 32
 ROUNDS = 3
-#: Tokens of each block that the network learns from in a round.
-ROUND_TOKENS = 60_000
 END = np.uint64(1)  # no word has this key
 
 
@@ -150,9 +149,24 @@ class Vocabulary:
         return np.where(symbols < FREQUENT, 0, np.log((counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))[ending]))
 
 
+def lesson(block: Block, number: int, nth: int) -> np.ndarray:
+    """Places of the training documents that the ``nth`` round learns from a block.
+
+    Each is in one round, whole.  The rounds get about as many bytes, from documents in an
+    order by chance; ``number``, that of the block, decides which round comes first, so that
+    blocks of one long document are spread too.
+    """
+    training = np.flatnonzero(block.rows["_training"].to_numpy(zero_copy_only=False))
+    training = np.random.default_rng(number).permutation(training)
+    sizes = block.sizes[training] + 1
+    part = (np.cumsum(sizes) - sizes) * ROUNDS // max(1, sizes.sum())
+    return training[(part + number) % ROUNDS == nth]
+
+
 def trained(blocks: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
-    """Weights after some rounds, in each of which every task trains on its own blocks."""
+    """Weights after all rounds, in each of which every task trains on its own blocks."""
     weights = vocabulary.new_weights()
+    end = int(vocabulary.symbols(np.array([END]))[0])
 
     def one_round(nth: int, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         shared = blocks.sparkSession.sparkContext.broadcast((vocabulary, weights))
@@ -162,17 +176,12 @@ def trained(blocks: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
             network, tokens = Network(weights), 0
             for row in rows_of(batches):
                 block = Block(row)
-                training = np.flatnonzero(block.rows["_training"].to_numpy(zero_copy_only=False))
-                # Documents in an order by chance, as many as the round has tokens for.
-                training = np.random.default_rng([nth, row["block"]]).permutation(training)
-                training = training[: np.searchsorted(np.cumsum(block.sizes[training] // 6 + 1), ROUND_TOKENS) + 1]
-                if not len(training):
+                places = lesson(block, row["block"], nth)
+                if not len(places):
                     continue
-                keys, starts = tokens_of(block.only(training))
-                begins = np.zeros(len(keys), bool)
-                begins[starts[:-1]] = True
-                network.train(vocabulary.symbols(keys)[:ROUND_TOKENS], begins[:ROUND_TOKENS])
-                tokens += min(len(keys), ROUND_TOKENS)
+                keys, starts = tokens_of(block.only(places))
+                network.train(vocabulary.symbols(keys), starts, end)
+                tokens += len(keys)
             names = list(weights)
             sums = [(network.weights[name].astype("f8") * tokens).tobytes() for name in names]
             yield pa.record_batch([names, pa.array(sums, pa.binary()), pa.array([tokens] * len(names), pa.int64())], names=["name", "total", "tokens"])

@@ -10,11 +10,13 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, language_model, licenses, packing, quality, repeats, sharding, similar
+from tessera.llm import bpe, exact, gru, language, language_model, licenses, packing, quality, repeats, sharding, similar
+from tessera.llm.blocks import Block, text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, kept string, n_chars long"
 
@@ -198,6 +200,27 @@ def test_likelihoods(docs, rows):
         assert row["base_score"] == pytest.approx(base) and -math.inf < row["score"] < 0
 
 
+def test_rounds_share_out_all_training_documents(docs, rows):
+    learned = []
+    for row in text_blocks(docs.withColumn("_training", F.col("doc_id") % 3 > 0)).collect():
+        block = Block(row.asDict())
+        for nth in range(language_model.ROUNDS):
+            learned += block.ids[language_model.lesson(block, row["block"], nth)].tolist()
+    assert sorted(learned) == sorted(doc_id for doc_id, *_ in rows if doc_id % 3)
+
+
+def test_every_training_symbol_is_learned_once():
+    sizes = [1, 700, 3, 40, 1, 5000, 64]
+    starts, seen = np.cumsum([0, *sizes]), []
+    symbols = np.arange(starts[-1]) % (2 * gru.CLASS_WORDS)
+    network = gru.Network(gru.new_weights(np.ones((2, gru.CLASS_WORDS)), np.ones(3)))
+    learn = network.train_window
+    network.train_window = lambda state, window, fresh: seen.append(window[1:].ravel()) or learn(state, window, fresh)
+    network.train(symbols, starts, 0)
+    seen = np.concatenate(seen)
+    assert np.bincount(seen[seen >= 0]).tolist() == np.bincount(symbols).tolist()
+
+
 def test_empty_tables(empty):
     ranks = bpe.read_ranks(bpe.vocabulary_file(None, "byte_bpe_50k.json"))
     results = [
