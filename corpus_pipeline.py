@@ -37,9 +37,12 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents, packed into sequences."""
+    """Token pieces of all documents with their ids, packed into sequences.
+
+    :func:`tessera.llm.packing.sequences` joins the pieces of each sequence.
+    """
     ranks = bpe.read_ranks(bpe.vocabulary_file(None, "byte_bpe_50k.json"))
-    return packing.pack(packing.token_pieces(docs, ranks, with_ids=False))
+    return packing.pack(packing.token_pieces(docs, ranks), with_ids=True)
 
 
 STAGES = [

@@ -26,6 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.blocks import staged
 from tessera.llm.bpe import PATTERN
 from tessera.llm.texts import arrow_schema, id_and_text, slices
 from tessera.session import checkpoint_root
@@ -167,11 +168,16 @@ def epoch(islands: DataFrame) -> DataFrame:
     return islands.join(migrants, ["block", "island"]).mapInArrow(run, STATE).checkpoint()
 
 
-def pack(pieces: DataFrame) -> DataFrame:
-    """The rows of :func:`token_pieces` without ids, with ``sequence_id`` and ``offset``."""
+def pack(pieces: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The rows of :func:`token_pieces` with ``sequence_id`` and ``offset``.
+
+    ``with_ids`` keeps their token ids too.  Texts are then encoded once: the pieces are
+    staged, and only the last step reads the ids.
+    """
     checkpoint_root(pieces.sparkSession)
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    pieces = pieces.select(*columns).withColumn("nth", F.monotonically_increasing_id()).checkpoint()
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    pieces = pieces.select(*columns).withColumn("nth", F.monotonically_increasing_id())
+    pieces = staged(pieces, "pieces") if with_ids else pieces.checkpoint()
     short = pieces.where(F.col("length") < SEQUENCE)
     blocks = short.count() // BLOCK_PIECES + 1
 
@@ -180,7 +186,7 @@ def pack(pieces: DataFrame) -> DataFrame:
         values = [[table["block"][0].as_py()] * ISLANDS, range(ISLANDS), [rows.tobytes()] * ISLANDS, *[[None] * ISLANDS] * 3]
         return pa.table([pa.array(v, f.type) for v, f in zip(values, arrow_schema(STATE))], schema=arrow_schema(STATE))
 
-    islands = short.withColumn("block", F.pmod(F.xxhash64("nth"), F.lit(blocks))).groupBy("block").applyInArrow(settle, STATE).checkpoint()
+    islands = short.select("nth", "length").withColumn("block", F.pmod(F.xxhash64("nth"), F.lit(blocks))).groupBy("block").applyInArrow(settle, STATE).checkpoint()
     for _ in range(EPOCHS):
         islands = epoch(islands)
 
@@ -201,9 +207,10 @@ def pack(pieces: DataFrame) -> DataFrame:
     return short.join(found, "nth").select(*columns, "sequence_id", "offset").unionByName(full)
 
 
-def sequences(pieces: DataFrame, packed: DataFrame) -> DataFrame:
-    """The token ids of every sequence: ``sequence_id`` and ``ids`` (32-bit little-endian)."""
-    key = ["doc_id", "piece"]
-    parts = packed.select(*key, "sequence_id", "offset").join(pieces.select(*key, F.hex("ids").alias("ids")), key)
-    ordered = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return parts.groupBy("sequence_id").agg(F.unhex(F.array_join(ordered["ids"], "")).alias("ids"))
+def sequences(packed: DataFrame) -> DataFrame:
+    """The token ids of every sequence, from packed pieces with ids.
+
+    ``ids`` holds them as 32-bit little-endian integers, like those of the pieces.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
+    return packed.groupBy("sequence_id").agg(F.unhex(F.array_join(ordered["ids"], "")).alias("ids"))

@@ -15,6 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import bpe, exact, gru, language, language_model, licenses, packing, quality, repeats, sharding, similar
 from tessera.llm.blocks import Block, text_blocks
 
@@ -161,6 +162,22 @@ def test_packing_is_gapless_and_tight(docs, rows):
     assert len(sequences) <= math.ceil(sum(row["length"] for row in packed) / packing.SEQUENCE) + 1
 
 
+def test_training_sequences_hold_the_tokens_of_all_texts(spark, docs, rows):
+    ranks = bpe.read_ranks(bpe.vocabulary_file(None, "byte_bpe_50k.json"))
+    known = tiktoken.Encoding("known", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    packed = corpus_pipeline.training_sequences(spark, docs, "").persist()
+    whole = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in packing.sequences(packed).collect()}
+    texts = collections.defaultdict(list)
+    for row in packed.collect():
+        ids = whole[row["sequence_id"]][row["offset"] :][: row["length"]].tolist()
+        assert ids == np.frombuffer(row["ids"], "<u4").tolist()
+        texts[row["doc_id"]].append((row["start"], ids))
+    repeated = rows[-1][0]
+    for doc_id, text, *_ in rows:
+        parts = sorted(texts[doc_id])[:: 2 if doc_id == repeated else 1]
+        assert [i for _, ids in parts for i in ids] == [*known.encode_ordinary(text or ""), packing.END]
+
+
 def test_shards(docs, rows):
     got = sharding.shuffled_shards(docs, shards=4, bucket_bytes=4000).select("record.*", "shard", "slot", "grown_shard").collect()
     assert collections.Counter(row["doc_id"] for row in got) == collections.Counter(row[0] for row in rows)
