@@ -5,7 +5,8 @@ the same hash but different bytes stay apart.  Tasks merge the copies they hold
 anything is shuffled, so one group may hold any share of the rows.
 
 A NULL text counts as empty.  The row with the smallest id of a group stays; a NULL id is
-larger than any other.  Rows that repeat both id and text share their verdict.
+larger than any other.  In the report, rows that repeat both id and text share their verdict;
+:func:`keep_first` leaves one of them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.blocks import staged
+
 #: Runs of ASCII white space other than one single space.
 LONG_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -22,25 +25,34 @@ def normalised(text: str = "text"):
     return F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), LONG_SPACE, " ")
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: ``keep_id``, ``group_size``, ``kept`` and the text's SHA-256."""
-    texts = docs.select(F.col("doc_id").cast("long"), normalised().alias("text"))
+def exact_duplicates(docs: DataFrame, *also: str) -> DataFrame:
+    """One row per document: ``keep_id``, ``group_size``, ``kept`` and the text's SHA-256.
+
+    ``also`` names further columns to hand on.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), normalised().alias("text"), *also)
     groups = (
         texts.groupBy(F.md5("text").alias("hash"), "text")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    rows = texts.select("doc_id", F.md5("text").alias("hash"), F.sha2("text", 256).alias("text_sha256"))
+    rows = texts.select("doc_id", F.md5("text").alias("hash"), F.sha2("text", 256).alias("text_sha256"), *also)
     return rows.join(groups, ["hash", "text_sha256"]).select(
         "doc_id",
         "keep_id",
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
+        *also,
     )
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    stays = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(stays, F.col("doc_id").cast("long").eqNullSafe(F.col("__kept_id")), "left_semi")
+    """One row of each group of equal texts, with all its columns.
+
+    Of rows that repeat the smallest id too, one stays.  Rows get a key for this and are
+    staged with it, since ids may be NULL or shared by different texts.
+    """
+    docs = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    stays = exact_duplicates(docs, "__row").where("kept").groupBy("text_sha256").agg(F.min("__row").alias("__row"))
+    return docs.join(stays, "__row", "left_semi").drop("__row")

@@ -94,6 +94,13 @@ def test_exact_duplicates(docs, rows):
     assert exact.keep_first(docs).columns == docs.columns
 
 
+def test_one_row_of_equal_texts_stays(spark):
+    # Made up: repeated rows, NULL ids and an id that two texts share.
+    rows = [(1, "a b"), (1, "a b"), (2, "a  b"), (None, "a b"), (None, "c"), (None, "c"), (3, "d"), (4, "e"), (4, "d"), (None, None), (5, "")]
+    kept = exact.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, "a b"), (None, "c"), (3, "d"), (4, "e"), (5, "")])
+
+
 def test_near_duplicates(docs, rows):
     sets, root = {}, {}
     for doc_id, text, *_ in rows:
