@@ -1,39 +1,64 @@
-"""Equi-joins that stay balanced when a few keys hold a large share of one side.
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows or the work.
 
-:func:`skew_join` finds hot keys on both inputs (see :mod:`tessera.operators.skew`),
-spreads the hot side of each hot key over several salt values and copies the other side
-once per salt value.  Non-hot keys keep salt 0, so for data without hot keys the plan is an
-ordinary shuffled (or broadcast, when Spark estimates one side small) equi-join.
+:func:`skew_join` counts the rows of every key on both sides once and joins the counts, so
+that a key's work (rows x rows) is known before any row is moved.  A key with more than a
+task's share of the work becomes a grid: the left rows are spread over its rows and copied to
+every column, the right rows the other way round, and each pair of rows meets in exactly one
+cell.  All other keys join as usual.
+
+:func:`lookup_join` finds the single match of many rows.  Matches of keys that many rows look
+for are sent to every task, so those rows stay where they are.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import HotKeys, find_hot_keys
-
-
-def _salt(df: DataFrame, key: str, spread_hot: HotKeys, copy_hot: HotKeys, spread: list[str]) -> DataFrame:
-    spark = df.sparkSession
-    out = df
-    if spread_hot:
-        t = F.broadcast(spread_hot.table(spark, "__spread_key").withColumnRenamed("buckets", "__spread"))
-        out = out.join(t, F.col(key) == F.col("__spread_key"), "left").drop("__spread_key")
-    else:
-        out = out.withColumn("__spread", F.lit(None).cast("int"))
-    if copy_hot:
-        t = F.broadcast(copy_hot.table(spark, "__copy_key").withColumnRenamed("buckets", "__copies"))
-        out = out.join(t, F.col(key) == F.col("__copy_key"), "left").drop("__copy_key")
-    else:
-        out = out.withColumn("__copies", F.lit(None).cast("int"))
-    spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("__spread").cast("long")).cast("int")
-    salts = (
-        F.when(F.col("__spread").isNotNull(), F.array(spread_salt))
-        .when(F.col("__copies").isNotNull(), F.sequence(F.lit(0), F.col("__copies") - 1))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return out.withColumn("__salt", F.explode(salts)).drop("__spread", "__copies")
+from tessera.operators.skew import find_hot_keys
+
+#: Rows of one key, and pairs of rows, that a task takes without help.
+KEY_ROWS = 1_000_000
+KEY_PAIRS = 20_000_000
+
+
+def grid_of(left_rows: int, right_rows: int, cells: int, cell_rows: int) -> tuple[int, int]:
+    """How many parts each side of a key is split into, for about ``cells`` cells.
+
+    The longer side is split first: that copies the fewest rows.
+    """
+    left = math.sqrt(cells * left_rows / max(right_rows, 1))
+    left = min(max(left, 1, left_rows / cell_rows), cells, left_rows or 1)
+    right = min(max(cells / left, 1, right_rows / cell_rows), right_rows or 1)
+    return math.ceil(left), math.ceil(right)
+
+
+def work_grid(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, target_rows: int | None = None
+) -> list[tuple[int, int, int]]:
+    """(key, left parts, right parts) of each key that is too much for one task.
+
+    ``target_rows`` replaces the rows of a key that count as many; a cell then takes that
+    many squared pairs.  Otherwise a key must also exceed a task's fair share, so that there
+    are at most three such keys for each task that can run at once.
+    """
+    counts = (
+        left.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("key")).agg(F.count("*").alias("l"))
+        .join(right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("key")).agg(F.count("*").alias("r")), "key", "full_outer")
+        .select("key", F.coalesce("l", F.lit(0)).alias("l"), F.coalesce("r", F.lit(0)).alias("r"))
+        .withColumn("pairs", F.col("l").cast("double") * F.col("r"))
+    ).persist()
+    rows, pairs = target_rows, (target_rows or 0) ** 2
+    if target_rows is None:
+        tasks = left.sparkSession.sparkContext.defaultParallelism
+        total = counts.agg(F.sum("l"), F.sum("r"), F.sum("pairs")).collect()[0]
+        rows = max(KEY_ROWS, max(total[0] or 0, total[1] or 0) / tasks)
+        pairs = max(KEY_PAIRS, (total[2] or 0) / tasks)
+    heavy = counts.where((F.col("pairs") > pairs) | (F.greatest("l", "r") > rows)).collect()
+    counts.unpersist()
+    return [(row["key"], *grid_of(row["l"], row["r"], max(1, math.ceil(row["pairs"] / pairs)), rows)) for row in heavy]
 
 
 def skew_join(
@@ -46,20 +71,40 @@ def skew_join(
     *,
     target_rows: int | None = None,
 ) -> DataFrame:
-    """Inner join ``left[left_key] == right[right_key]`` with hot keys split over tasks.
+    """Inner join ``left[left_key] == right[right_key]`` with heavy keys split over tasks.
 
-    ``left_spread`` / ``right_spread`` name columns whose hash spreads a hot key's rows.
-    Both inputs keep all their columns; the key columns must have distinct names.
+    ``left_spread`` and ``right_spread`` name columns whose hash spreads the rows of a key, so
+    that a repeated task makes the same split.  Both inputs keep all their columns, whose
+    names must differ.
     """
-    hot_left = find_hot_keys(left, left_key, target_rows=target_rows)
-    hot_right = find_hot_keys(right, right_key, target_rows=target_rows)
-    # A key hot on both sides is spread on the left and copied on the right.
-    right_only = HotKeys({k: b for k, b in hot_right.buckets.items() if k not in hot_left.buckets})
-    if not hot_left and not right_only:
+    grid = work_grid(left, right, left_key, right_key, target_rows)
+    if not grid:
         return left.join(right, F.col(left_key) == F.col(right_key))
-    lhs = _salt(left, left_key, hot_left, right_only, left_spread).withColumnRenamed("__salt", "__lsalt")
-    rhs = _salt(right, right_key, right_only, hot_left, right_spread).withColumnRenamed("__salt", "__rsalt")
-    joined = lhs.join(
-        rhs, (F.col(left_key) == F.col(right_key)) & (F.col("__lsalt") == F.col("__rsalt"))
-    )
-    return joined.drop("__lsalt", "__rsalt")
+    grid = F.broadcast(left.sparkSession.createDataFrame(grid, "__key long, __own int, __other int"))
+
+    def cells(side: DataFrame, key: str, spread: list[str], own: str, other: str) -> DataFrame:
+        part = F.coalesce(F.pmod(F.xxhash64(*spread), F.col(own)).cast("int"), F.lit(0))
+        return (
+            side.join(grid, F.col(key) == F.col("__key"), "left")
+            .withColumn("__part", part)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)))
+            .drop("__key", "__own", "__other")
+        )
+
+    lhs = cells(left, left_key, left_spread, "__own", "__other").withColumnsRenamed({"__part": "__l", "__copy": "__r"})
+    rhs = cells(right, right_key, right_spread, "__other", "__own").withColumnsRenamed({"__part": "__r2", "__copy": "__l2"})
+    met = (F.col(left_key) == F.col(right_key)) & (F.col("__l") == F.col("__l2")) & (F.col("__r") == F.col("__r2"))
+    return lhs.join(rhs, met).drop("__l", "__r", "__l2", "__r2")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, *, target_rows: int | None = None) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which holds each value of ``key`` once.
+
+    ``target_rows`` are the rows above which a key counts as hot.  ``rows`` is read up to three times, so pass a stored table.
+    """
+    hot = sorted(find_hot_keys(rows, key, target_rows=target_rows).buckets)
+    if not hot:
+        return rows.join(table, key, "left")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    met = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")
+    return met.unionByName(rows.where(~is_hot).join(table.where(~is_hot), key, "left"))

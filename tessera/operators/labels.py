@@ -51,7 +51,7 @@ def message_arcs(arcs: DataFrame) -> DataFrame:
     return arcs.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def _round_step(prepared: PreparedArcs, jump: bool):
+def _round_step(prepared: PreparedArcs):
     def step(state: DataFrame, round_no: int) -> DataFrame:
         frontier = state.where("changed").select("id", "label")
         candidates = (
@@ -61,13 +61,6 @@ def _round_step(prepared: PreparedArcs, jump: bool):
         )
         merged = state.select("id", F.col("label").alias("old")).join(candidates, "id", "full_outer")
         new = merged.select("id", F.least("old", "candidate").alias("label"), "old")
-        if jump:
-            # Pointer jumping: a vertex may also take its label's own label, which is
-            # in the same component and never larger.
-            targets = new.select(F.col("id").alias("target"), F.col("label").alias("jumped"))
-            new = new.join(targets, F.col("label") == F.col("target"), "left").select(
-                "id", F.least("label", "jumped").alias("label"), "old"
-            )
         return new.select(
             "id",
             "label",
@@ -83,7 +76,6 @@ def propagate(
     *,
     max_rounds: int | None,
     store: CheckpointRounds | SavedRounds | None = None,
-    jump: bool = False,
     target_rows: int | None = None,
     stop_after: int | None = None,
 ) -> RoundResult:
@@ -93,7 +85,7 @@ def propagate(
     prepared = PreparedArcs(message_arcs(arcs), ["dst"], target_rows=target_rows)
     return run_rounds(
         lambda: seeds.select("id", "label", F.lit(True).alias("changed")),
-        _round_step(prepared, jump),
+        _round_step(prepared),
         max_rounds=max_rounds,
         store=store,
         stop_after=stop_after,
