@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, language_model, licenses, packing, quality, repeats, sharding, similar
+from tessera.llm import (
+    bpe, centroids, exact, fingerprints, language, language_model, licenses, packing, periodic, quality, repeats, sharding, similar
+)
 from tessera.plans.datasets import Tables
 
 
@@ -83,3 +85,33 @@ def encoded_texts(spark: SparkSession, folder: str, tokenizers: str | None = Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs, the longest, and digests of all runs and of the text without them."""
+    found = periodic.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    found = found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+    exponent = F.floor(1000 * F.col("length") / F.col("period"))
+    return found.select("doc_id", "n_runs", "start", "length", "period", exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with a digest of its centroid."""
+    found = centroids.cluster(Tables(spark, folder).read("embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("*", digest.alias("centroid_sha256")).drop("centroid")
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every text and its group of nearly equal fingerprints."""
+    return fingerprints.near_duplicates(documents(spark, folder))
