@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import hashlib
 import json
 import os
 import re
@@ -29,16 +30,18 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import id_and_text, slices
+from tessera.llm.texts import id_and_text, map_texts, slices
 
 #: How the tokenisers of this vocabulary split a text before applying merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same classes among the characters below U+0100, which the faster module re can search.
 LATIN = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾", r"\s": r"\t-\r \x85\xa0"}
 
-#: States and encoded pieces that a worker keeps before it starts afresh.
+#: States, encoded pieces (twice as many) and ends of tokens that a worker keeps before it starts
+#: afresh: about 350 MB together.
 MAX_STATES = 250_000
-MAX_PIECES = 900_000
+MAX_PIECES = 300_000
+MAX_EDGES = 20_000
 #: Bytes of a piece between two looks for tokens that are certain.
 LOOK_EVERY = 1 << 16
 #: Characters of a text up to which its pieces are listed at once.
@@ -90,16 +93,25 @@ class State(dict):
 
 
 class Pieces(dict):
-    """Pieces met before and their ids as 32-bit integers."""
+    """Pieces met before and their ids as 32-bit integers.
 
-    __slots__ = ("machine",)
+    When there are too many, those not met since the last time that happened are forgotten.
+    """
+
+    __slots__ = ("machine", "before")
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.fromiter(self.machine.encode_piece(piece.encode()), "<i4").tobytes()
+        ids = self.before.get(piece)
+        if ids is None:
+            ids = np.fromiter(self.machine.encode_piece(piece.encode()), "<i4").tobytes()
         if len(piece) < 40:
             self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        self.before = dict(self)
+        self.clear()
+
 
 class Transducer:
     """Encodes pieces of text with the merges of ``ranks``, as read from a vocabulary file."""
@@ -118,7 +130,7 @@ class Transducer:
             self.ending[place] = rank
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int, int]]] = {}
         self.known_pieces = Pieces()
-        self.known_pieces.machine = self
+        self.known_pieces.machine, self.known_pieces.before = self, {}
         self.clear()
 
     def clear(self) -> None:
@@ -219,7 +231,9 @@ class Transducer:
         if len(self.states) > MAX_STATES:
             self.clear()
         if len(self.known_pieces) > MAX_PIECES:
-            self.known_pieces.clear()
+            self.known_pieces.forget()
+        if len(self.edges) > MAX_EDGES:
+            self.edges.clear()
         return np.frombuffer(b"".join(map(self.known_pieces.__getitem__, pieces(text))), "<i4")
 
 
@@ -262,6 +276,33 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>")
 
 
+def digests(docs: DataFrame, ranks: dict[bytes, int], part: int = 1 << 16) -> DataFrame:
+    """One row per document: ``n_tokens``, the SHA-256 of its ids in decimal with spaces between
+    them, and that of the text decoded from them.
+
+    A text is encoded and decoded in one step, and neither ids nor decoded texts are handed on.
+    """
+    vocabulary = tuple(ranks.items())
+
+    def start():
+        transducer = machine(vocabulary)
+        decimals = {rank: b" %d" % rank for rank in transducer.tokens}
+
+        def digest(text: bytes | None) -> tuple[int, str, str]:
+            ids = transducer.encode((text or b"").decode("utf-8", "replace"))
+            decoder, written, decoded = StreamingDecoder(transducer.tokens), hashlib.sha256(), hashlib.sha256()
+            for at in range(0, len(ids), part):
+                some = ids[at : at + part].tolist()
+                written.update(b"".join(map(decimals.__getitem__, some))[at == 0 :])
+                decoded.update(decoder.feed(some).encode())
+            decoded.update(decoder.feed((), final=True).encode())
+            return len(ids), written.hexdigest(), decoded.hexdigest()
+
+        return digest
+
+    return map_texts(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], part: int = 1 << 16) -> DataFrame:
     """The rows of :func:`encode` with the ``text`` of their ids."""
     tokens = {rank: token for token, rank in ranks.items()}

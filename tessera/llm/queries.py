@@ -78,13 +78,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every text's token ids and of the text decoded from them."""
     ranks = bpe.read_ranks(bpe.vocabulary_file(tokenizers, "byte_bpe_50k.tiktoken"))
-    rows = bpe.decode(bpe.encode(documents(spark, folder), ranks), ranks)
-    return rows.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return bpe.digests(documents(spark, folder), ranks)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

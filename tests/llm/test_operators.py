@@ -141,6 +141,12 @@ def test_encoding_equals_the_reference_tokeniser(docs, rows):
     for doc_id, text, *_ in rows:
         assert got[doc_id]["ids"] == known.encode_ordinary(text or "")
         assert got[doc_id]["text"] == (text or "")
+    digests = by_id(bpe.digests(docs, ranks, part=7))
+    for doc_id, text, *_ in rows:
+        ids = known.encode_ordinary(text or "")
+        assert digests[doc_id]["n_tokens"] == len(ids)
+        assert digests[doc_id]["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert digests[doc_id]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
     decoder = bpe.StreamingDecoder({0: b"\xc3", 1: b"\xa9"})
     assert [decoder.feed([0]), decoder.feed([1])] == ["", "é"]
 
