@@ -20,6 +20,8 @@ from tessera.session import fresh_dir
 from tessera.sources import adjacency as adj
 from tessera.sources import coordinate as coo
 from tessera.sources import edges as ed
+from tessera.sources import tables
+from tessera.sources.lines import read_text_lines
 from tessera.sources.sinks import distance_lines, matrix_lines, sizes_lines, write_lines
 
 
@@ -141,3 +143,39 @@ def shortest_distances_validated(
     d = sp.shortest_distances(good.select("src", "weight", "dst"), source, max_rounds)
     write_distances(d, f"{out}/distances")
     return read_distances_text(spark, f"{out}/distances")
+
+
+# ---- jobs that are given only the paths of text files --------------------------------
+#
+# Files may have any size: Spark splits them, and lines keep their numbers within each file.
+# A bad line fails the job before its output folder exists.
+
+def multiply_from_paths(spark: SparkSession, m_path: str, n_path: str, out: str) -> DataFrame:
+    """Text files of two operands -> their product as ``i,j,v`` lines in ``out``, read back."""
+    operands = [
+        coo.read_matrix_strict(read_text_lines(spark, path), name).select("i", "j", "v")
+        for path, name in ((m_path, "M"), (n_path, "N"))
+    ]
+    write_matrix(mx.matmul(*operands), out)
+    return read_matrix_text(spark, out)
+
+
+def component_sizes_from_paths(spark: SparkSession, path: str, out: str, max_rounds: int | None = 5) -> DataFrame:
+    """Adjacency text files -> label rounds -> ``label<TAB>size`` lines in ``out``, read back."""
+    adjacency = adj.read_adjacency_strict(read_text_lines(spark, path))
+    write_sizes(lp.component_sizes(adjacency, max_rounds), out)
+    return read_sizes_text(spark, out)
+
+
+def distances_from_paths(
+    spark: SparkSession, path: str, out: str, source: int = 0, max_rounds: int | None = 4
+) -> DataFrame:
+    """Weighted-edge text files -> distance rounds -> ``id dist`` lines in ``out``, read back."""
+    edges = ed.read_edges_strict(read_text_lines(spark, path)).select("src", "weight", "dst")
+    write_distances(sp.shortest_distances(edges, source, max_rounds), out)
+    return read_distances_text(spark, out)
+
+
+def tables_summary_from_paths(spark: SparkSession, m_path: str, n_path: str, root: str, **names: str) -> DataFrame:
+    """Text files of two operands -> two tables -> their product in a third -> (cells, mean)."""
+    return tables.multiply_tables(spark, read_text_lines(spark, m_path), read_text_lines(spark, n_path), root, **names)

@@ -361,6 +361,7 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def multiply_tables_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = Tables(spark, folder).lines("coo_lines")
+    m, n = (lines.where(F.col("path").startswith(folder)) for folder in ("M/", "N/"))
     root = fresh_dir(spark, "tables")
-    tables.multiply_tables(spark, lines, root)
-    return tables.multiply_tables(spark, lines, root)
+    tables.multiply_tables(spark, m, n, root)
+    return tables.multiply_tables(spark, m, n, root)

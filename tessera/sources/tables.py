@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.matrix import matmul, matrix_summary
 from tessera.sources.coordinate import read_matrix_lenient
@@ -28,13 +27,24 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def create_table(
-    spark: SparkSession, name: str, location: str, *, fmt: str = "csv", sep: str = ",", ddl: str = MATRIX_DDL
-) -> None:
-    """Drop ``name`` if it exists and create it as an external table at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+def _text_options(sep: str) -> dict[str, str]:
+    return {"sep": sep, "nullValue": "\\N"}
+
+
+def save_as_table(
+    spark: SparkSession, name: str, df: DataFrame, root: str, *, fmt: str = "parquet", sep: str = ",", ddl: str = MATRIX_DDL
+) -> DataFrame:
+    """Replace table ``name`` with the rows of ``df``, which may read the table itself.
+
+    The rows are written completely before the catalog is touched, so if that fails the
+    table keeps its old ones.
+    """
+    location = _new_location(root, name)
+    df.write.format(fmt).options(**_text_options(sep) if fmt == "csv" else {}).save(location)
     options = f"OPTIONS (sep '{sep}', nullValue '\\\\N')" if fmt == "csv" else ""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING {fmt} {options} LOCATION '{location}'")
+    return spark.table(name)
 
 
 def load_table(
@@ -42,14 +52,11 @@ def load_table(
 ) -> DataFrame:
     """Replace table ``name`` with matrix entries loaded leniently from text lines.
 
-    The table is recreated as ``sep``-delimited text; bad or missing fields become NULL.
+    The table is stored as ``sep``-delimited text; bad or missing fields become NULL.
     Loading the same lines again leaves one copy of them, never two.
     """
-    create_table(spark, name, _new_location(root, name), fmt="csv", sep=sep)
     entries = read_matrix_lenient(lines, matrix).select("i", "j", "v")
-    entries.write.insertInto(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return save_as_table(spark, name, entries, root, fmt="csv", sep=sep)
 
 
 def overwrite_table(spark: SparkSession, name: str, query, root: str, *, fmt: str = "parquet") -> DataFrame:
@@ -65,31 +72,22 @@ def overwrite_table(spark: SparkSession, name: str, query, root: str, *, fmt: st
     return spark.table(name)
 
 
-def save_as_table(spark: SparkSession, name: str, df: DataFrame, root: str, *, fmt: str = "parquet", sep: str = ",", ddl: str = MATRIX_DDL) -> DataFrame:
-    """Drop and recreate ``name`` at a new location holding ``df``."""
-    location = _new_location(root, name)
-    create_table(spark, name, location, fmt=fmt, sep=sep, ddl=ddl)
-    df.write.insertInto(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
 def multiply_tables(
     spark: SparkSession,
-    lines: DataFrame,
+    m_lines: DataFrame,
+    n_lines: DataFrame,
     root: str,
     *,
     m_table: str = "m_matrix",
     n_table: str = "n_matrix",
     product_table: str = "mn_product",
 ) -> DataFrame:
-    """Load operand files into tables, store their product in a third, report (cells, mean).
+    """Load operand lines into tables, store their product in a third, report (cells, mean).
 
-    M is read from lines under ``M/`` and N from lines under ``N/``.  Running the job twice
-    gives the same tables and the same summary row.
+    Running the job twice gives the same tables and the same summary row.
     """
-    load_table(spark, m_table, lines.where(F.col("path").startswith("M/")), root, matrix="M")
-    load_table(spark, n_table, lines.where(F.col("path").startswith("N/")), root, matrix="N")
+    load_table(spark, m_table, m_lines, root, matrix="M")
+    load_table(spark, n_table, n_lines, root, matrix="N")
     product = matmul(spark.table(m_table), spark.table(n_table))
     save_as_table(spark, product_table, product, root, fmt="csv", sep="\t")
     return matrix_summary(spark.table(product_table))

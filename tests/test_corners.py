@@ -8,7 +8,9 @@ from tessera.operators.matrix import join_entries, join_entries_broadcast
 from tessera.sources.adjacency import read_adjacency
 from tessera.sources.lines import read_text_lines
 from tessera.sources.tables import MATRIX_DDL, save_as_table
+from tessera.sources import versioned
 from tessera.streaming import links
+from tessera.streaming.log import BatchLog
 
 
 def test_a_line_break_inside_an_adjacency_field_is_no_number(spark):
@@ -53,8 +55,20 @@ def test_prepared_arcs_are_not_shuffled_again(spark, hub):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_a_replayed_batch_counts_once_and_streams_dont_mix(spark, tmp_path):
+def test_a_repeated_batch_counts_once_and_streams_dont_mix(spark, tmp_path):
     batch = spark.createDataFrame([(1, 2)], "src long, dst long")
     for checkpoint in ("one", "one", "two"):
-        links._commit_batch(spark, str(tmp_path), batch, 0, checkpoint)
-    assert len(links._committed_batches(spark, str(tmp_path))) == 2
+        BatchLog(spark, str(tmp_path), checkpoint).add(0, pairs=batch)
+    assert BatchLog(spark, str(tmp_path)).read("pairs").count() == 2
+
+
+def test_compacted_links_take_later_changes(spark, tmp_path):
+    table, events, checkpoint = (str(tmp_path / name) for name in ("table", "events", "checkpoint"))
+    versioned.write_version(spark.createDataFrame([(1, 5, 2), (3, 5, 4)], "src long, weight long, dst long"), table)
+    for number, weight in enumerate((9, 77)):
+        event = f"{number}L AS event_id, 1L AS src, 2L AS dst, {weight}L AS weight, 'upsert' AS op"
+        time = f"TIMESTAMP '2026-10-0{number + 1} 00:00:00'"
+        spark.sql(f"SELECT {event}, {time} AS event_time, {time} AS ingest_time").write.mode("append").parquet(events)
+        assert sorted(map(tuple, links.stream_link_upserts(spark, table, events, checkpoint).collect())) == [(1, weight, 2), (3, 5, 4)]
+        links.compact_links(spark, table)
+        assert sorted(map(tuple, links.current_links(spark, table).collect())) == [(1, weight, 2), (3, 5, 4)]
