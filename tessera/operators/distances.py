@@ -11,7 +11,8 @@ run in the same jobs.  Only vertices whose distance fell in the last round send:
 others' offers were already taken.  Edges are prepared once
 (:class:`tessera.operators.graph.PreparedArcs`), with hub tails split over tasks.
 
-When running to the fixed point a reachable negative cycle never settles.  Any simple path
+Requests for one source that run to the fixed point go through
+:mod:`tessera.operators.routes`, which finds negative cycles early.  With many sources, any simple path
 weighs at least the sum of the negative per-pair minimum weights, so a distance below that
 bound proves a negative cycle; as a last resort a run still changing in round |V| fails.
 """
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import checked_add
 from tessera.operators.graph import PreparedArcs
+from tessera.operators.routes import NEGATIVE_CYCLE, route_rounds
 from tessera.plans.iterate import CheckpointRounds, SavedRounds, run_rounds
 
-NEGATIVE_CYCLE = "negative-weight cycle reachable from the source"
 # Sources tables at most this long are broadcast to the round joins.
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -234,14 +235,11 @@ def shortest_distances(
     point and fails on a reachable negative cycle.
     """
     edges = edges.select("src", "weight", "dst").where(F.col("weight").isNotNull())
-    result = multi_source_distances(
-        edges,
-        single_source(edges.sparkSession, source),
-        max_rounds=max_rounds,
-        store=store,
-        target_rows=target_rows,
-        stop_after=stop_after,
-    )
+    options = {"store": store, "target_rows": target_rows, "stop_after": stop_after}
+    if max_rounds is None:
+        result = route_rounds(edges, source, **options)
+    else:
+        result = multi_source_distances(edges, single_source(edges.sparkSession, source), max_rounds=max_rounds, **options)
     reached = result.state.select("id", "dist")
     if all_vertices:
         ids = edge_vertices(edges).unionByName(

@@ -222,19 +222,16 @@ def matrix_profile(entries: DataFrame) -> DataFrame:
     )
 
 
-def approx_product_cells(m: DataFrame, n: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of product cells without building the product.
+def approx_product_cells(m: DataFrame, n: DataFrame, log_size: int = 12) -> DataFrame:
+    """Estimated number of product cells, from sketches instead of pairs of entries.
 
-    For each inner index k the product covers the cells rows(k) x cols(k).  The distinct
-    count of the union of those rectangles is estimated by HyperLogLog over (M.i, N.j)
-    pairs generated per k, after removing repeated (i, k) and (k, j) entries, so the work
-    is the number of distinct pairs, not partial products.
+    Row i of the product has the columns of all rows k of N for which M has an entry (i, k).
+    Each row of N is sketched once, and M's entries merge these sketches per row i.  So the
+    work grows with the entries of both operands, not with their partial products, and the
+    errors of the rows even out in the sum.
     """
-    rows = m.where(F.col("j").isNotNull()).select(F.col("j").alias("k"), F.col("i").alias("ri")).distinct()
-    cols = n.where(F.col("i").isNotNull()).select(F.col("i").alias("k"), F.col("j").alias("cj")).distinct()
-    pairs = skew_join(
-        rows.withColumnRenamed("k", "rk"), cols.withColumnRenamed("k", "ck"), "rk", "ck", ["ri"], ["cj"]
-    )
-    return pairs.agg(
-        F.approx_count_distinct(F.struct("ri", "cj"), rsd).cast("double").alias("cells")
-    )
+    column = F.when(F.col("j").isNotNull(), F.xxhash64("j")).otherwise(F.lit(0).cast("bigint"))
+    rows = n.where(F.col("i").isNotNull()).groupBy(F.col("i").alias("k")).agg(F.hll_sketch_agg(column, F.lit(log_size)).alias("columns"))
+    entries = m.where(F.col("j").isNotNull()).select("i", F.col("j").alias("k")).distinct()
+    merged = entries.join(rows, "k").groupBy("i").agg(F.hll_union_agg("columns", F.lit(False)).alias("columns"))
+    return merged.agg(F.coalesce(F.sum(F.hll_sketch_estimate("columns")), F.lit(0)).cast("double").alias("cells"))

@@ -16,6 +16,9 @@ from tessera.operators import events as ev
 from tessera.operators import labels as lp
 from tessera.operators import links as lk
 from tessera.operators import matrix as mx
+from tessera.operators import routes as rt
+from tessera.operators import similarity as sm
+from tessera.operators import strong as sc
 from tessera.operators.ordering import with_positions
 from tessera.plans import jobs
 from tessera.plans.datasets import Tables
@@ -152,6 +155,14 @@ def negative_cycle_check(spark: SparkSession, folder: str) -> DataFrame:
     return sp.negative_cycle_check(t.weighted_links(), t.sources())
 
 
+def shortest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return rt.shortest_routes(Tables(spark, folder).weighted_links(), 0)
+
+
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.strongly_connected_components(Tables(spark, folder).links())
+
+
 def hop_distances(spark: SparkSession, folder: str) -> DataFrame:
     return sp.hop_distances(Tables(spark, folder).links(), 0)
 
@@ -220,6 +231,10 @@ def approx_product_cells(spark: SparkSession, folder: str) -> DataFrame:
     return mx.approx_product_cells(*Tables(spark, folder).operands())
 
 
+def similar_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return sm.similar_columns(Tables(spark, folder).read("score_entries"))
+
+
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     entries = Tables(spark, folder).coo_entries()
     return snapshot(entries, fresh_dir(spark, "snapshot"))
