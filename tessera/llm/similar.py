@@ -188,6 +188,14 @@ def without_copies(docs: DataFrame, sets: DataFrame, equal: DataFrame) -> DataFr
     return filtered(texts, "doc_id", copied, "left_anti").unionByName(first)
 
 
+def near_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (leader, doc_id) of which the smaller set is large enough to be similar to the other."""
+    ends = [sizes.select(F.col("doc_id").alias(end), F.col("size").alias(f"{end}_size")) for end in ("leader", "doc_id")]
+    sized = pairs.join(ends[0], "leader").join(ends[1], "doc_id")
+    a, b = F.col("leader_size"), F.col("doc_id_size")
+    return sized.where(100 * F.least(a, b) >= percent * F.greatest(a, b)).select("leader", "doc_id")
+
+
 def led_sets(docs: DataFrame, keys: Keys, words: int) -> DataFrame:
     """(leader, doc_id, size) of all sets that may have a similar one, the leader included."""
     shared = docs.sparkSession.sparkContext.broadcast(keys)
@@ -217,6 +225,7 @@ def led_sets(docs: DataFrame, keys: Keys, words: int) -> DataFrame:
         "needed", F.explode(F.when(F.col("n") == 2, F.array(pair(a, c))).otherwise(F.array(pair(a, c), pair(a, between), pair(between, c)))).alias("pair")
     )
     few = few.groupBy("pair").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("2 * n >= needed").select("pair.*")
+    few = near_in_size(few, keyed.select("doc_id", "size"), keys.percent)
     few = few.unionByName(few.select("leader", F.col("leader").alias("doc_id")))
     common = met.where("n > 3").select("key", F.col("a").alias("leader"))
     many = filtered(rows, "key", filter_of(common.select("key"))).join(common, "key").groupBy("doc_id", "needed")
