@@ -127,3 +127,10 @@ def count_by_label(labels: DataFrame) -> DataFrame:
 def component_sizes(adjacency: DataFrame, max_rounds: int | None = 5, **kw) -> DataFrame:
     """Number of vertices holding each label after the label rounds: (label, size)."""
     return count_by_label(propagate_labels(adjacency, max_rounds, **kw))
+
+
+def undirected_rounds(arcs: DataFrame, vertices: DataFrame, max_rounds: int | None = 5, **kw) -> DataFrame:
+    """Labels after rounds in which every vertex of either table speaks, in both directions."""
+    both = arcs.select("src", "dst").unionByName(arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    ids = both.select(F.col("src").alias("id")).unionByName(vertices.select("id")).distinct()
+    return propagate(ids.select("id", F.col("id").alias("label")), both, max_rounds=max_rounds, **kw).state.select("id", "label")

@@ -344,6 +344,35 @@ WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL
 """
 
 # Analysis name -> the statement of its result.
+_UNDIRECTED_ROUNDS = ",\n".join(
+    f"""u{r} AS (
+  SELECT id, min(label) AS label FROM (
+    SELECT id, label FROM u{r - 1} UNION ALL SELECT b.dst, u.label FROM both_ways b JOIN u{r - 1} u ON b.src = u.id
+  ) GROUP BY id
+)"""
+    for r in range(1, 6)
+)
+
+UNDIRECTED_ROUND_SIZES_SQL = f"""
+WITH {_ADJACENCY},
+both_ways AS (SELECT src, dst FROM adj_arcs UNION SELECT dst, src FROM adj_arcs),
+u0 AS (SELECT id, id AS label FROM (SELECT id FROM declared UNION SELECT dst FROM adj_arcs)),
+{_UNDIRECTED_ROUNDS}
+SELECT label, count(*) AS size FROM u5 GROUP BY label
+"""
+
+LINK_HISTORY_SQL = """
+WITH counting AS (
+  SELECT src, dst, event_time, arg_max(lower(trim(op)), event_id) AS op, arg_max(ROW(weight), event_id) AS w
+  FROM link_events WHERE lower(trim(op)) IN ('upsert', 'delete') GROUP BY src, dst, event_time
+),
+following AS (SELECT *, lead(event_time) OVER (PARTITION BY src, dst ORDER BY event_time) AS valid_to FROM counting)
+SELECT src, dst, w[1] AS weight, event_time AS valid_from, valid_to FROM following WHERE op = 'upsert'
+UNION ALL
+SELECT l.src, l.dst, l.weight, NULL, f.valid_to
+FROM links l LEFT JOIN (SELECT src, dst, min(event_time) AS valid_to FROM counting GROUP BY src, dst) f USING (src, dst)
+"""
+
 EXPECTED = {
     "matmul": SPARSE_PRODUCT_SQL,
     "partial_products": PARTIAL_PRODUCTS_SQL,
@@ -376,6 +405,8 @@ EXPECTED = {
     "propagate_labels": FIVE_LABEL_ROUNDS_SQL,
     "label_rounds_restart": FIVE_LABEL_ROUNDS_SQL,
     "component_sizes": FIVE_ROUND_LABEL_SIZES_SQL,
+    "component_sizes_undirected_rounds": UNDIRECTED_ROUND_SIZES_SQL,
+    "link_history": LINK_HISTORY_SQL,
     "component_sizes_validated": FIVE_ROUND_LABEL_SIZES_SQL,
     "asymmetric_arcs": ONE_SIDED_ARCS_SQL,
     "adjacency_vertex_issues": ADJACENCY_ISSUES_SQL,

@@ -16,7 +16,6 @@ from tessera.operators import distances as sp
 from tessera.operators import labels as lp
 from tessera.operators import matrix as mx
 from tessera.plans.iterate import SavedRounds
-from tessera.session import fresh_dir
 from tessera.sources import adjacency as adj
 from tessera.sources import coordinate as coo
 from tessera.sources import edges as ed
@@ -25,14 +24,8 @@ from tessera.sources.lines import read_text_lines
 from tessera.sources.sinks import distance_lines, matrix_lines, sizes_lines, write_lines
 
 
-def quarantined(spark: SparkSession, split: tuple[DataFrame, DataFrame], purpose: str) -> DataFrame:
-    """Write the bad half of ``split`` to a new quarantine folder; return the good half."""
-    good, bad = split
-    bad.write.parquet(fresh_dir(spark, purpose))
-    return good
-
-
-def _quarantine_to(split: tuple[DataFrame, DataFrame], folder: str) -> DataFrame:
+def quarantined(split: tuple[DataFrame, DataFrame], folder: str) -> DataFrame:
+    """Write the bad half of ``split`` to the new ``folder``; return the good half."""
     good, bad = split
     bad.write.parquet(folder)
     return good
@@ -119,7 +112,7 @@ def component_sizes_job(lines: DataFrame, out: str, max_rounds: int = 5) -> Data
 def component_sizes_validated(lines: DataFrame, out: str, max_rounds: int = 5) -> DataFrame:
     """Adjacency text with bad lines quarantined -> label rounds -> sizes lines."""
     spark = lines.sparkSession
-    adjacency = _quarantine_to(adj.split_adjacency_lines(lines), f"{out}/quarantine")
+    adjacency = quarantined(adj.split_adjacency_lines(lines), f"{out}/quarantine")
     labels = lp.propagate_labels(adjacency, max_rounds, store=SavedRounds(spark, f"{out}/rounds"))
     write_sizes(lp.count_by_label(labels), f"{out}/sizes")
     return read_sizes_text(spark, f"{out}/sizes")
@@ -139,7 +132,7 @@ def shortest_distances_validated(
 ) -> DataFrame:
     """Weighted-edge text with bad lines quarantined -> rounds -> ``id dist`` lines."""
     spark = lines.sparkSession
-    good = _quarantine_to(ed.split_edge_lines(lines), f"{out}/quarantine")
+    good = quarantined(ed.split_edge_lines(lines), f"{out}/quarantine")
     d = sp.shortest_distances(good.select("src", "weight", "dst"), source, max_rounds)
     write_distances(d, f"{out}/distances")
     return read_distances_text(spark, f"{out}/distances")

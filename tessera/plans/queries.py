@@ -58,6 +58,11 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return lp.component_sizes(Tables(spark, folder).adjacency(), 5)
 
 
+def component_sizes_undirected_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    a = Tables(spark, folder).adjacency()
+    return lp.count_by_label(lp.undirected_rounds(adj.explode_adjacency(a), a, 5))
+
+
 def components_fixed_point(spark: SparkSession, folder: str) -> DataFrame:
     return lp.propagate_labels(Tables(spark, folder).adjacency(), None, with_rounds=True)
 
@@ -91,9 +96,9 @@ def adjacency_by_vertex(spark: SparkSession, folder: str) -> DataFrame:
     return adj.adjacency_by_vertex(Tables(spark, folder).adjacency())
 
 
-def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+def read_adjacency(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     lines = Tables(spark, folder).lines("adj_lines")
-    return jobs.quarantined(spark, adj.split_adjacency_lines(lines), "adjacency_quarantine")
+    return jobs.quarantined(adj.split_adjacency_lines(lines), quarantine or fresh_dir(spark, "adjacency_quarantine"))
 
 
 # ---- weighted links and distances ----------------------------------------------------
@@ -276,14 +281,14 @@ def read_matrix_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return coo.read_matrix_lenient(Tables(spark, folder).lines("coo_lines"))
 
 
-def matrix_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def matrix_lines_quarantine(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     lines = Tables(spark, folder).lines("coo_lines")
-    return jobs.quarantined(spark, coo.split_matrix_lines(lines), "matrix_quarantine")
+    return jobs.quarantined(coo.split_matrix_lines(lines), quarantine or fresh_dir(spark, "matrix_quarantine"))
 
 
-def read_edges(spark: SparkSession, folder: str) -> DataFrame:
+def read_edges(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     lines = Tables(spark, folder).lines("link_lines")
-    return jobs.quarantined(spark, ed.split_edge_lines(lines), "edge_quarantine")
+    return jobs.quarantined(ed.split_edge_lines(lines), quarantine or fresh_dir(spark, "edge_quarantine"))
 
 
 # ---- change events -------------------------------------------------------------------
@@ -296,6 +301,14 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     return ev.late_event_report(Tables(spark, folder).link_events())
 
 
+def link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every link, stored as the table ``link_history``."""
+    t = Tables(spark, folder)
+    ddl = "src BIGINT, dst BIGINT, weight BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP"
+    history = ev.link_history(t.links(), t.link_events())
+    return tables.save_as_table(spark, "link_history", history, fresh_dir(spark, "tables"), ddl=ddl)
+
+
 def current_link_distances(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     current = ev.apply_link_events(t.links(), t.link_events())

@@ -1,13 +1,15 @@
 """Corner cases of readers, tables and joins on small made-up input."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import PreparedArcs
 from tessera.operators.matrix import join_entries, join_entries_broadcast
 from tessera.sources.adjacency import read_adjacency
-from tessera.sources.lines import read_text_lines
+from tessera.sources.lines import line_table, read_text_lines
 from tessera.sources.tables import MATRIX_DDL, save_as_table
+from tessera.plans import jobs, queries
 from tessera.sources import versioned
 from tessera.streaming import links
 from tessera.streaming.log import BatchLog
@@ -72,3 +74,19 @@ def test_compacted_links_take_later_changes(spark, tmp_path):
         assert sorted(map(tuple, links.stream_link_upserts(spark, table, events, checkpoint).collect())) == [(1, weight, 2), (3, 5, 4)]
         links.compact_links(spark, table)
         assert sorted(map(tuple, links.current_links(spark, table).collect())) == [(1, weight, 2), (3, 5, 4)]
+
+
+def test_bad_lines_are_set_aside_where_the_caller_says(spark, small, tmp_path):
+    for name, table in (("read_adjacency", "adj_lines"), ("matrix_lines_quarantine", "coo_lines"), ("read_edges", "link_lines")):
+        good = getattr(queries, name)(spark, small, str(tmp_path / name))
+        bad = spark.read.parquet(str(tmp_path / name))
+        filled = spark.read.parquet(f"{small}/{table}.parquet").where("line RLIKE '[^\\\\s]'")
+        assert bad.columns == ["path", "line_no", "line"] and bad.count() > 0
+        assert good.count() + bad.count() == filled.count()
+
+
+def test_jobs_that_fail_on_a_bad_line_write_nothing(spark, small, tmp_path):
+    for name, table in (("multiply_text_files", "coo_lines"), ("component_sizes_job", "adj_lines"), ("shortest_distances_job", "link_lines")):
+        with pytest.raises(PySparkException, match="bad .* line"):
+            getattr(jobs, name)(line_table(spark, f"{small}/{table}.parquet"), str(tmp_path / name))
+        assert not [file for file in (tmp_path / name).rglob("part-*")]
