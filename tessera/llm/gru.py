@@ -1,9 +1,12 @@
 """A gated recurrent network over word symbols with a class-factored output.
 
 The probability of a word is that of its class times its own within the class.  Frequent
-words have symbols of their own, in classes of :data:`CLASS_WORDS`, and the network
-predicts them within their class too.  All others share a symbol and a class with words of
-the same ending, and the caller knows their share of the class.
+words have symbols of their own, in classes of equal size, and the network predicts them
+within their class too.  All others share a symbol and a class with words of the same ending,
+and the caller knows their share of the class.
+
+States and errors have a row for each unit and a column for each text, so that sums over units
+run along memory.
 """
 
 from __future__ import annotations
@@ -13,10 +16,9 @@ import heapq
 import numpy as np
 
 HIDDEN = 32
-CLASS_WORDS = 32
 #: Documents side by side, and steps of a window, in training and in scoring.
-TRAIN_LANES, TRAIN_STEPS = 64, 32
-LANES, STEPS = 256, 32
+TRAIN_LANES, TRAIN_STEPS = 128, 32
+LANES, STEPS = 512, 16
 RATE = 0.01
 #: Stands where a lane has no symbol left.
 NOTHING = -1
@@ -29,63 +31,95 @@ def new_weights(word_counts: np.ndarray, class_counts: np.ndarray) -> dict[str,
     classes first and then the others.
     """
     chance = np.random.default_rng(5)
-    groups, others = len(word_counts), len(class_counts) - len(word_counts)
-    symbols = groups * CLASS_WORDS + others
-    small = lambda *shape: (chance.standard_normal(shape) * 0.1).astype("f4")
+    groups, size = word_counts.shape
+    symbols = groups * size + len(class_counts) - groups
+    small = lambda *shape: chance.standard_normal(shape, "f4") * np.float32(0.1)
     share = lambda counts: np.log((counts + 0.5) / (counts + 0.5).sum(axis=-1, keepdims=True)).astype("f4")
     return {
         "input": small(symbols, 3 * HIDDEN),
         "state": small(HIDDEN, 3 * HIDDEN),
-        "class": small(HIDDEN, len(class_counts)) * 0,
+        "class": np.zeros((HIDDEN, len(class_counts)), "f4"),
         "class_bias": share(class_counts),
-        "word": small(groups, HIDDEN, CLASS_WORDS) * 0,
+        "word": np.zeros((groups, HIDDEN, size), "f4"),
         "word_bias": share(word_counts),
     }
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def chosen(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log-probability of one row in each column."""
+    logits -= logits.max(axis=0)
+    picked = logits[at, np.arange(len(at))]
+    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+
 
+def surplus(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Probabilities, less 1 for the row that is right in each column."""
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=0)
+    logits[at, np.arange(len(at))] -= 1
+    return logits
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+
+def by_column(values: np.ndarray) -> np.ndarray:
+    """(steps, units, lanes) as (units, steps x lanes)."""
+    return values.transpose(1, 0, 2).reshape(values.shape[1], -1)
 
 
 class Network:
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = {name: value.copy() for name, value in weights.items()}
-        self.frequent = len(weights["word"]) * CLASS_WORDS
+        self.groups, _, self.size = weights["word"].shape
+        self.frequent = self.groups * self.size
         self.moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in weights.items()}
         self.updates = 0
 
-    def step(self, before: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what the gradient needs."""
-        x, s = self.weights["input"][symbols], before @ self.weights["state"]
-        gates = sigmoid(x[:, : 2 * HIDDEN] + s[:, : 2 * HIDDEN])
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN :] + reset * s[:, 2 * HIDDEN :])
-        return new + keep * (before - new), keep, reset, new, s[:, 2 * HIDDEN :]
+    def forward(self, state: np.ndarray, symbols: np.ndarray, goes_on: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """States before and after each step, its gates with the new values, and the state's part in them.
+
+        ``symbols`` has a row for each step; ``goes_on`` is 0 where a text begins.
+        """
+        values = np.ascontiguousarray(self.weights["input"].take(symbols, axis=0).transpose(0, 2, 1))
+        steps, _, lanes = values.shape
+        befores, afters = np.empty((2, steps, HIDDEN, lanes), "f4")
+        parts, weights = np.empty_like(values), np.ascontiguousarray(self.weights["state"].T)
+        for at in range(steps):
+            before, after, value, part = befores[at], afters[at], values[at], parts[at]
+            np.multiply(state, 1 if goes_on is None else goes_on[at], out=before)
+            np.matmul(weights, before, out=part)
+            gates, new = value[: 2 * HIDDEN], value[2 * HIDDEN :]
+            gates += part[: 2 * HIDDEN]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            new += gates[HIDDEN:] * part[2 * HIDDEN :]
+            np.tanh(new, out=new)
+            np.subtract(before, new, out=after)
+            after *= gates[:HIDDEN]
+            after += new
+            state = after
+        return befores, afters, values, parts[:, 2 * HIDDEN :]
 
     def classes(self, symbols: np.ndarray) -> np.ndarray:
         """The class of each symbol."""
-        groups = self.frequent // CLASS_WORDS
-        return np.where(symbols < self.frequent, symbols // CLASS_WORDS, symbols - self.frequent + groups)
+        return np.where(symbols < self.frequent, symbols // self.size, symbols - self.frequent + self.groups)
 
-    def by_group(self, symbols: np.ndarray):
-        """Places of frequent words, class by class."""
+    def by_group(self, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """Places of frequent words in the order of their classes, and the part of each class."""
         order = np.argsort(symbols, kind="stable")
-        ends = np.searchsorted(symbols[order], np.arange(0, self.frequent + 1, CLASS_WORDS))
-        for group in np.flatnonzero(np.diff(ends)).tolist():
-            yield group, order[ends[group] : ends[group + 1]]
+        ends = np.searchsorted(symbols[order], np.arange(0, self.frequent + 1, self.size)).tolist()
+        return order[: ends[-1]], [(group, slice(*ends[group : group + 2])) for group in range(self.groups) if ends[group] < ends[group + 1]]
 
     def log_probability(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural logarithm for each state and the symbol after it."""
         w = self.weights
-        found = log_softmax(states @ w["class"] + w["class_bias"])[np.arange(len(symbols)), self.classes(symbols)].astype("f8")
-        for group, at in self.by_group(symbols):
-            inner = log_softmax(states[at] @ w["word"][group] + w["word_bias"][group])
-            found[at] += inner[np.arange(len(at)), symbols[at] % CLASS_WORDS]
+        found = chosen(w["class"].T @ states + w["class_bias"][:, None], self.classes(symbols)).astype("f8")
+        order, groups = self.by_group(symbols)
+        states, within, inner = states.take(order, axis=1), symbols[order] % self.size, np.empty(len(order))
+        for group, at in groups:
+            inner[at] = chosen(w["word"][group].T @ states[:, at] + w["word_bias"][group][:, None], within[at])
+        found[order] += inner
         return found
 
     def train(self, symbols: np.ndarray, starts: np.ndarray, end: int) -> None:
@@ -105,74 +139,87 @@ class Network:
         lanes = sorted(map(np.concatenate, texts), key=len, reverse=True)
         begins = np.zeros(len(symbols), bool)
         begins[starts[:-1]] = True
-        at, state, before = 0, np.zeros((len(lanes), HIDDEN), "f4"), np.full(len(lanes), end)
+        at, state, before = 0, np.zeros((HIDDEN, len(lanes)), "f4"), np.full(len(lanes), end)
         while lanes:
             steps = min(max(TRAIN_STEPS, TRAIN_LANES * TRAIN_STEPS // len(lanes)), len(lanes[0]) - at)
             window, fresh = np.full((steps, len(lanes)), NOTHING), np.zeros((steps, len(lanes)), bool)
             for lane, places in enumerate(lanes):
                 places = places[at : at + steps]
                 window[: len(places), lane], fresh[: len(places), lane] = symbols[places], begins[places]
-            state = self.train_window(state, np.vstack([before, window]), fresh)
+            state, grads = self.gradients(state, np.vstack([before, window]), fresh)
+            self.update(grads, 1 / np.count_nonzero(window != NOTHING))
             at += steps
             lanes = [places for places in lanes if len(places) > at]
-            state, before = state[: len(lanes)], window[-1, : len(lanes)]
+            state, before = state[:, : len(lanes)], window[-1, : len(lanes)]
 
-    def train_window(self, state: np.ndarray, symbols: np.ndarray, fresh: np.ndarray) -> np.ndarray:
-        w, steps = self.weights, len(fresh)
-        kept, states = [], []
-        for at in range(steps):
-            state = state * ~fresh[at][:, None]
-            after, *rest = self.step(state, symbols[at])
-            kept.append((state, *rest))
-            states.append(after)
-            state = after
+    def gradients(self, state: np.ndarray, symbols: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, dict]:
+        """The last state of a window, and how its log-likelihood falls with each weight.
+
+        ``symbols`` begins with those before the window.  Of inputs and words, only the rows
+        that the window has are returned: (rows, their gradients).
+        """
+        w, (steps, lanes) = self.weights, fresh.shape
+        goes_on = (~fresh).astype("f4")[:, None]
+        inputs = np.maximum(symbols[:-1], 0)
+        befores, afters, values, part = self.forward(state, inputs, goes_on)
         following = symbols[1:].ravel()
         learned = np.flatnonzero(following != NOTHING)
-        flat, following = np.concatenate(states)[learned], following[learned]
-        grads = {name: np.zeros_like(value) for name, value in w.items()}
-        error = np.exp(log_softmax(flat @ w["class"] + w["class_bias"]))
-        error[np.arange(len(flat)), self.classes(following)] -= 1
-        grads["class"], grads["class_bias"] = flat.T @ error, error.sum(axis=0)
-        back = error @ w["class"].T
-        for group, at in self.by_group(following):
-            error = np.exp(log_softmax(flat[at] @ w["word"][group] + w["word_bias"][group]))
-            error[np.arange(len(at)), following[at] % CLASS_WORDS] -= 1
-            grads["word"][group], grads["word_bias"][group] = flat[at].T @ error, error.sum(axis=0)
-            back[at] += error @ w["word"][group].T
-        errors = np.zeros((steps * len(state), HIDDEN), "f4")
-        errors[learned] = back
-        errors = errors.reshape(steps, -1, HIDDEN)
-        before, keep, reset, new, s = map(np.stack, zip(*kept))
+        flat, following, grads = by_column(afters).take(learned, axis=1), following[learned], {}
+        error = surplus(w["class"].T @ flat + w["class_bias"][:, None], self.classes(following))
+        grads["class"], grads["class_bias"] = (..., flat @ error.T), (..., error.sum(axis=1))
+        back = w["class"] @ error
+        order, groups = self.by_group(following)
+        sorted_flat, within = flat.take(order, axis=1), following[order] % self.size
+        inner = np.empty_like(sorted_flat)
+        word, bias = np.empty((len(groups), HIDDEN, self.size), "f4"), np.empty((len(groups), self.size), "f4")
+        for nth, (group, at) in enumerate(groups):
+            own = sorted_flat[:, at]
+            error = surplus(w["word"][group].T @ own + w["word_bias"][group][:, None], within[at])
+            np.matmul(own, error.T, out=word[nth])
+            error.sum(axis=1, out=bias[nth])
+            np.matmul(w["word"][group], error, out=inner[:, at])
+        touched = np.array([group for group, _ in groups], "i8")
+        grads["word"], grads["word_bias"] = (touched, word), (touched, bias)
+        back[:, order] += inner
+        errors = np.zeros((HIDDEN, steps * lanes), "f4")
+        errors[:, learned] = back
+        errors = np.ascontiguousarray(errors.reshape(HIDDEN, steps, lanes).transpose(1, 0, 2))
+        keep, reset, new = (values[:, at : at + HIDDEN] for at in range(0, 3 * HIDDEN, HIDDEN))
         # What reaches the gates and the new state of a step, for each unit of its error.
         by_new = (1 - keep) * (1 - new * new)
-        by_keep, by_reset = (before - new) * keep * (1 - keep), by_new * s * reset * (1 - reset)
-        slopes = np.stack([by_keep, by_reset, by_new * reset], axis=2)
-        later, back_through = np.zeros_like(state), np.ascontiguousarray(w["state"].T)
-        goes_on = ~fresh[:, :, None]
+        slopes = np.empty_like(values)
+        slopes[:, :HIDDEN] = (befores - new) * keep * (1 - keep)
+        slopes[:, HIDDEN : 2 * HIDDEN] = by_new * part * reset * (1 - reset)
+        slopes[:, 2 * HIDDEN :] = by_new * reset
+        later = np.zeros((HIDDEN, lanes), "f4")
         for at in reversed(range(steps)):
-            d = errors[at]
+            d, slope = errors[at], slopes[at]
             if (at + 1) % TRAIN_STEPS:
                 d += later
-            later = (d[:, None] * slopes[at]).reshape(len(d), -1) @ back_through
-            later = (later + d * keep[at]) * goes_on[at]
-        grads["state"] = before.reshape(-1, HIDDEN).T @ (errors[:, :, None] * slopes).reshape(-1, 3 * HIDDEN)
-        slopes[:, :, 2] = by_new
-        inputs, symbols = (errors[:, :, None] * slopes).reshape(-1, 3 * HIDDEN), symbols[:-1].ravel()
-        order = np.argsort(symbols, kind="stable")
-        distinct, first = np.unique(symbols[order], return_index=True)
-        grads["input"][distinct] = np.add.reduceat(inputs[order], first)
-        self.update(grads, 1 / flat.shape[0])
-        return state
-
-    def update(self, grads: dict[str, np.ndarray], scale: float) -> None:
-        """One step of Adam."""
+            gates = slope.reshape(3, HIDDEN, lanes)
+            gates *= d
+            np.matmul(w["state"], slope, out=later)
+            later += d * keep[at]
+            later *= goes_on[at]
+        grads["state"] = ..., np.matmul(befores, slopes.transpose(0, 2, 1)).sum(axis=0)
+        np.multiply(by_new, errors, out=slopes[:, 2 * HIDDEN :])
+        rows, place = np.unique(inputs, return_inverse=True)
+        cells = place.reshape(steps, 1, lanes) + np.arange(0, 3 * HIDDEN * len(rows), len(rows))[:, None]
+        sums = np.bincount(cells.ravel(), slopes.ravel(), 3 * HIDDEN * len(rows))
+        grads["input"] = rows, sums.reshape(3 * HIDDEN, -1).T.astype("f4")
+        return afters[-1], grads
+
+    def update(self, grads: dict, scale: float) -> None:
+        """One step of Adam for the rows that have gradients."""
         self.updates += 1
-        for name, grad in grads.items():
+        rate, room = RATE / (1 - 0.9**self.updates), 1 / np.sqrt(1 - 0.99**self.updates)
+        for name, (rows, grad) in grads.items():
             first, second = self.moments[name]
             grad = grad * np.float32(scale)
-            first += 0.1 * (grad - first)
-            second += 0.01 * (grad * grad - second)
-            self.weights[name] -= RATE * (first / (1 - 0.9**self.updates)) / (np.sqrt(second / (1 - 0.99**self.updates)) + 1e-6)
+            mean = first[rows] * np.float32(0.9) + grad * np.float32(0.1)
+            square = second[rows] * np.float32(0.99) + grad * grad * np.float32(0.01)
+            first[rows], second[rows] = mean, square
+            self.weights[name][rows] -= np.float32(rate) * mean / (np.sqrt(square) * np.float32(room) + np.float32(1e-6))
 
     def score(self, symbols: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
         """Log-probability of every symbol given those before it in its text.
@@ -184,16 +231,17 @@ class Network:
         found, sizes = np.zeros(len(symbols)), np.diff(starts)
         order = np.argsort(-sizes, kind="stable")
         for at in range(0, len(order), LANES):
-            texts = order[at : at + LANES]
-            states, before = np.zeros((len(texts), HIDDEN), "f4"), np.full(len(texts), end)
-            for first in range(0, int(sizes[texts[0]]), STEPS):
-                places, seen = [], []
-                for step in range(first, min(first + STEPS, int(sizes[texts[0]]))):
-                    active = int(np.searchsorted(-sizes[texts], -step, "left"))
-                    states, before = self.step(states[:active], before[:active])[0], starts[texts[:active]] + step
-                    places.append(before)
-                    seen.append(states)
-                    before = symbols[before]
-                places = np.concatenate(places)
-                found[places] = self.log_probability(np.concatenate(seen), symbols[places])
+            texts, first = order[at : at + LANES], 0
+            state, before = np.zeros((HIDDEN, len(texts)), "f4"), np.full(len(texts), end)
+            while len(texts):
+                steps = min(max(STEPS, LANES * STEPS // len(texts)), int(sizes[texts[0]]) - first)
+                step = np.arange(first, first + steps)[:, None]
+                inside = np.flatnonzero(step < sizes[texts])
+                places = np.minimum(starts[texts] + step, len(symbols) - 1)
+                window = symbols[places]
+                afters = self.forward(state, np.vstack([before, window[:-1]]))[1]
+                found[places.ravel()[inside]] = self.log_probability(by_column(afters).take(inside, axis=1), window.ravel()[inside])
+                first += steps
+                left = int(np.searchsorted(-sizes[texts], -first, "left"))
+                texts, state, before = texts[:left], afters[-1][:, :left], window[-1, :left]
         return found

@@ -3,7 +3,8 @@
 Tokens are words, in ASCII lower case, and one end for each document.  Their counts come
 from all training documents:
 
-1. Blocks of documents send each distinct word once, with its count.
+1. Blocks of documents are split into words once and stored as numbers.  They send each distinct
+   word once, with its count.
 2. Buckets of words add the counts up and answer each block for the words it has, so that
    no task needs the vocabulary of the corpus.
 3. A gated recurrent network (:mod:`tessera.llm.gru`) learns every training document once, a
@@ -11,12 +12,15 @@ from all training documents:
    are averaged after a round.
 4. Blocks are scored with the network and the counts of their words.
 
+The network knows the most frequent words, more of them the larger the corpus is.
+
 A NULL or empty text has only its end.  A word not seen in training counts as one more
 word of its class.  Without any training document, all words are such words.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -25,14 +29,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.blocks import Block, staged, text_blocks
-from tessera.llm.gru import CLASS_WORDS, Network, new_weights
+from tessera.llm.blocks import Block, staged, text_blocks, to_ipc
+from tessera.llm.gru import Network, new_weights
 from tessera.llm.texts import arrow_schema
 
-#: Words with symbols of their own, the most frequent ones; all others go by their last byte.
-FREQUENT = 1024
+#: Classes of the frequent words of a single block; each class has as many words as there are classes.
+CLASSES = 32
+#: All other words go by their last byte.
 ENDINGS = 32
 ROUNDS = 3
+#: Weights that are averaged in one group.
+CHUNK = 1 << 14
+#: Tokens that go through the network together, so that a long text is seldom left alone.
+TOGETHER = 1 << 20
 END = np.uint64(1)  # no word has this key
 
 
@@ -61,35 +70,79 @@ def rows_of(batches):
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-def block_counts(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Distinct words of each block and how often its training documents have them."""
-    columns = "bucket int, block long, keys binary, counts binary"
+WORDS = "block long, ids binary, training binary, sizes binary, keys binary, places binary"
+
+
+class Words:
+    """A block's texts as places in its sorted distinct ``keys``; ``sizes`` are in tokens."""
+
+    def __init__(self, row: dict):
+        self.block = row["block"]
+        self.ids = pa.ipc.open_stream(row["ids"]).read_next_batch()["doc_id"]
+        self.training, self.sizes = np.frombuffer(row["training"], "?"), np.frombuffer(row["sizes"], "<u4").astype("i8")
+        self.keys, self.places = np.frombuffer(row["keys"], "<u8"), np.frombuffer(row["places"], "<u4")
+
+    def bucket(self, buckets: int) -> np.ndarray:
+        return (self.keys % np.uint64(buckets)).astype("i8")
+
+    def only(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and sizes of some of the texts."""
+        ends = np.cumsum(self.sizes)
+        parts = [self.places[ends[at] - self.sizes[at] : ends[at]] for at in texts.tolist()]
+        return np.concatenate(parts), self.sizes[texts]
+
+
+def words_of_blocks(blocks: DataFrame) -> DataFrame:
+    """Every block's texts as :class:`Words`, staged."""
 
     def run(batches):
         for row in rows_of(batches):
             block = Block(row)
             keys, starts = tokens_of(block)
-            training = np.repeat(block.rows["_training"].to_numpy(zero_copy_only=False), np.diff(starts))
-            keys, place = np.unique(keys, return_inverse=True)
-            counts = np.bincount(place, weights=training, minlength=len(keys)).astype("<u4")
-            bucket = (keys % np.uint64(buckets)).astype("i8")
+            keys, places = np.unique(keys, return_inverse=True)
+            training = block.rows["_training"].to_numpy(zero_copy_only=False).astype("?")
+            values = row["block"], to_ipc(block.rows.select(["doc_id"])), *(v.tobytes() for v in (training, np.diff(starts).astype("<u4"), keys, places.astype("<u4")))
+            yield pa.record_batch([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
+
+    schema = arrow_schema(WORDS)
+    return staged(blocks.mapInArrow(run, WORDS), "words")
+
+
+def block_counts(words: DataFrame, buckets: int) -> DataFrame:
+    """Distinct words of each block and how often its training documents have them."""
+    columns = "bucket int, block long, keys binary, counts binary"
+
+    def run(batches):
+        for row in rows_of(batches):
+            words = Words(row)
+            counts = np.bincount(words.places, np.repeat(words.training, words.sizes), len(words.keys)).astype("<u4")
+            bucket = words.bucket(buckets)
             for part in np.unique(bucket).tolist():
                 own = bucket == part
-                values = part, row["block"], keys[own].tobytes(), counts[own].tobytes()
+                values = part, words.block, words.keys[own].tobytes(), counts[own].tobytes()
                 yield pa.record_batch([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
     schema = arrow_schema(columns)
-    return blocks.mapInArrow(run, columns)
+    return words.mapInArrow(run, columns)
 
 
 ADDED = "block long, bucket int, counts binary, ending int, words long, tokens long, top array<struct<n:long,key:long>>"
 
 
-def added_counts(table: pa.Table) -> pa.Table:
+def classes_for(blocks: int) -> int:
+    """How many classes of frequent words a corpus gets.
+
+    Their words grow with the fourth root of the corpus, and so does the room for weights;
+    the time for each token grows with the eighth root only.
+    """
+    return round(CLASSES * max(1, blocks) ** 0.125)
+
+
+def added_counts(table: pa.Table, frequent: int) -> pa.Table:
     """Counts of a bucket's words over all blocks.
 
     The answer to each block comes in the order of its keys.  Further rows have the
-    totals of each ending and the most frequent words.
+    totals of each ending and the ``frequent`` most frequent words.
     """
     parts = [np.frombuffer(keys, "<u8") for keys in table["keys"].to_pylist()]
     counts = np.concatenate([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()])
@@ -98,7 +151,7 @@ def added_counts(table: pa.Table) -> pa.Table:
     answers = np.split(total[place], np.cumsum([*map(len, parts)])[:-1])
     ending = (keys >> np.uint64(59)).astype("i8")
     words, tokens = np.bincount(ending, weights=total > 0, minlength=ENDINGS), np.bincount(ending, weights=total, minlength=ENDINGS)
-    top = np.argsort(-total, kind="stable")[:FREQUENT]
+    top = np.argsort(-total, kind="stable")[:frequent]
     top = [{"n": int(total[i]), "key": int(keys[i].astype("i8"))} for i in top.tolist() if total[i]]
     n, none = len(parts), [None]
     columns = [
@@ -117,27 +170,29 @@ def added_counts(table: pa.Table) -> pa.Table:
 class Vocabulary:
     """What the model knows of all words: its frequent ones and the totals of each ending."""
 
-    def __init__(self, added: DataFrame):
+    def __init__(self, added: DataFrame, classes: int):
         totals = added.where("ending IS NOT NULL").groupBy("ending").agg(F.sum("words").alias("words"), F.sum("tokens").alias("tokens")).collect()
         self.words, self.tokens = np.zeros(ENDINGS), np.zeros(ENDINGS)
         for row in totals:
             self.words[row["ending"]], self.tokens[row["ending"]] = row["words"], row["tokens"]
         self.all_words, self.all_tokens = int(self.words.sum()), int(self.tokens.sum())
-        top = added.select(F.explode("top").alias("word")).select("word.*").orderBy(F.desc("n"), "key").limit(FREQUENT).collect()
+        classes = max(1, min(classes, math.isqrt(self.all_words)))
+        self.frequent = classes * classes
+        top = added.select(F.explode("top").alias("word")).select("word.*").orderBy(F.desc("n"), "key").limit(self.frequent).collect()
         self.keys = np.array([row["key"] for row in top], "<i8").view("<u8")
         counts = np.array([row["n"] for row in top], "f8")
         ending = (self.keys >> np.uint64(59)).astype("i8")
         self.words -= np.bincount(ending, minlength=ENDINGS)
         self.tokens -= np.bincount(ending, weights=counts, minlength=ENDINGS)
         self.order = np.argsort(self.keys)
-        self.counts = np.r_[counts, np.zeros(FREQUENT - len(counts))].reshape(-1, CLASS_WORDS)
+        self.counts = np.r_[counts, np.zeros(self.frequent - len(counts))].reshape(classes, classes)
 
     def new_weights(self) -> dict[str, np.ndarray]:
         return new_weights(self.counts, np.r_[self.counts.sum(axis=1), self.tokens])
 
     def symbols(self, keys: np.ndarray) -> np.ndarray:
         """The symbols of distinct words."""
-        others = FREQUENT + (keys >> np.uint64(59)).astype("i8")
+        others = self.frequent + (keys >> np.uint64(59)).astype("i8")
         if not len(self.keys):
             return others
         at = self.order[np.minimum(np.searchsorted(self.keys, keys, sorter=self.order), len(self.keys) - 1)]
@@ -145,57 +200,85 @@ class Vocabulary:
 
     def share(self, counts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Log-probability of words within their ending; frequent words have none."""
-        ending = np.maximum(symbols - FREQUENT, 0)
-        return np.where(symbols < FREQUENT, 0, np.log((counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))[ending]))
+        ending = np.maximum(symbols - self.frequent, 0)
+        return np.where(symbols < self.frequent, 0, np.log((counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))[ending]))
 
 
-def lesson(block: Block, number: int, nth: int) -> np.ndarray:
+def lesson(words: Words, nth: int) -> np.ndarray:
     """Places of the training documents that the ``nth`` round learns from a block.
 
-    Each is in one round, whole.  The rounds get about as many bytes, from documents in an
-    order by chance; ``number``, that of the block, decides which round comes first, so that
-    blocks of one long document are spread too.
+    Each is in one round, whole.  The rounds get about as many tokens, from documents in an
+    order by chance; the block's number decides which round comes first, so that blocks of one
+    long document are spread too.
     """
-    training = np.flatnonzero(block.rows["_training"].to_numpy(zero_copy_only=False))
-    training = np.random.default_rng(number).permutation(training)
-    sizes = block.sizes[training] + 1
+    training = np.random.default_rng(words.block).permutation(np.flatnonzero(words.training))
+    sizes = words.sizes[training]
     part = (np.cumsum(sizes) - sizes) * ROUNDS // max(1, sizes.sum())
-    return training[(part + number) % ROUNDS == nth]
+    return training[(part + words.block) % ROUNDS == nth]
+
+
+def together(parts):
+    """Lists of (symbols, sizes, ...) with about :data:`TOGETHER` symbols, each after its joined symbols and starts."""
+    group, size = [], 0
+    for part in itertools.chain(parts, [None]):
+        if part is not None:
+            group.append(part)
+            size += len(part[0])
+        if group and (part is None or size >= TOGETHER):
+            yield np.concatenate([p[0] for p in group]), np.cumsum(np.concatenate([[0], *(p[1] for p in group)])), group
+            group, size = [], 0
 
 
-def trained(blocks: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
-    """Weights after all rounds, in each of which every task trains on its own blocks."""
+def joined(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([values.ravel() for values in weights.values()])
+
+
+def trained(words: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+    """Weights after all rounds, in each of which every task trains on its own blocks.
+
+    Tasks send how far they moved the weights, in chunks, so that no task adds up all of them.
+    """
     weights = vocabulary.new_weights()
     end = int(vocabulary.symbols(np.array([END]))[0])
+    columns = "chunk int, moved binary, tokens long"
+    schema = arrow_schema(columns)
+
+    def add(table: pa.Table) -> pa.Table:
+        moved = sum(np.frombuffer(part, "f4") for part in table["moved"].to_pylist())
+        return pa.table([table["chunk"][:1].combine_chunks(), pa.array([moved.tobytes()], pa.binary()), pa.array([sum(table["tokens"].to_pylist())])], schema=schema)
 
     def one_round(nth: int, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        shared = blocks.sparkSession.sparkContext.broadcast((vocabulary, weights))
+        shared = words.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
         def run(batches):
             vocabulary, weights = shared.value
             network, tokens = Network(weights), 0
-            for row in rows_of(batches):
-                block = Block(row)
-                places = lesson(block, row["block"], nth)
-                if not len(places):
-                    continue
-                keys, starts = tokens_of(block.only(places))
-                network.train(vocabulary.symbols(keys), starts, end)
-                tokens += len(keys)
-            names = list(weights)
-            sums = [(network.weights[name].astype("f8") * tokens).tobytes() for name in names]
-            yield pa.record_batch([names, pa.array(sums, pa.binary()), pa.array([tokens] * len(names), pa.int64())], names=["name", "total", "tokens"])
-
-        def add(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(part, "f8") for part in table["total"].to_pylist())
-            return pa.table({"name": table["name"][:1], "total": pa.array([total.tobytes()], pa.binary()), "tokens": [sum(table["tokens"].to_pylist())]})
-
-        columns = "name string, total binary, tokens long"
-        sums = blocks.mapInArrow(run, columns)
-        for level in (16, 1):  # tasks are added up in two steps
-            sums = sums.withColumn("part", F.pmod(F.xxhash64("total"), F.lit(level))).groupBy("name", "part").applyInArrow(add, columns)
-        rows = sums.collect()
-        return {r["name"]: (np.frombuffer(r["total"], "f8") / r["tokens"]).astype("f4").reshape(weights[r["name"]].shape) if r["tokens"] else weights[r["name"]] for r in rows} or weights
+
+            def lessons():
+                for words in map(Words, rows_of(batches)):
+                    texts = lesson(words, nth)
+                    if len(texts):
+                        places, sizes = words.only(texts)
+                        yield vocabulary.symbols(words.keys)[places], sizes
+
+            for symbols, starts, _ in together(lessons()):
+                network.train(symbols, starts, end)
+                tokens += len(symbols)
+            if tokens:
+                moved = (joined(network.weights) - joined(weights)) * np.float32(tokens)
+                chunks = [moved[at : at + CHUNK].tobytes() for at in range(0, len(moved), CHUNK)]
+                yield pa.record_batch([pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary()), pa.array([tokens] * len(chunks))], schema=schema)
+
+        sums = words.mapInArrow(run, columns)
+        part = F.pmod(F.xxhash64("moved"), F.lit(16))  # tasks are added up in two steps
+        for keys in (["chunk", "part"], ["chunk"]):
+            sums = sums.withColumn("part", part).groupBy(*keys).applyInArrow(add, columns)
+        moved = [np.frombuffer(row["moved"], "f4") / np.float32(row["tokens"]) for row in sums.orderBy("chunk").collect()]
+        if not moved:
+            return weights
+        ends = np.cumsum([values.size for values in weights.values()])[:-1]
+        parts = np.split(joined(weights) + np.concatenate(moved), ends)
+        return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}
 
     for nth in range(ROUNDS):
         weights = one_round(nth, weights)
@@ -211,9 +294,12 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = text_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("_training")))
-    added = staged(block_counts(blocks, buckets).groupBy("bucket").applyInArrow(added_counts, ADDED), "word-counts")
-    vocabulary = Vocabulary(added)
-    shared = spark.sparkContext.broadcast((vocabulary, trained(blocks, vocabulary)))
+    words = words_of_blocks(blocks)
+    classes = classes_for(words.count())
+    counts = block_counts(words, buckets).groupBy("bucket")
+    added = staged(counts.applyInArrow(lambda table: added_counts(table, classes * classes), ADDED), "word-counts")
+    vocabulary = Vocabulary(added, classes)
+    shared = spark.sparkContext.broadcast((vocabulary, trained(words, vocabulary)))
     answers = added.where("block IS NOT NULL").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "counts")))["counts"].alias("counts"))
     columns = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -222,18 +308,23 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         network = Network(weights)
         everything = math.log10(vocabulary.all_tokens + 0.5 * (vocabulary.all_words + 1))
         end = int(vocabulary.symbols(np.array([END]))[0])
-        for row in rows_of(batches):
-            block = Block(row)
-            keys, starts = tokens_of(block)
-            keys, place = np.unique(keys, return_inverse=True)
-            counts = np.zeros(len(keys), "i8")
-            counts[np.argsort((keys % np.uint64(buckets)).astype("i8"), kind="stable")] = np.frombuffer(b"".join(row["counts"]), "<i8")
-            symbols = vocabulary.symbols(keys)
-            words = (network.score(symbols[place], starts, end) + vocabulary.share(counts, symbols)[place]) / math.log(10)
-            base = (np.log10(counts + 0.5) - everything)[place]
-            per_text = lambda values: np.add.reduceat(values, starts[:-1])
-            values = block.rows["doc_id"], np.diff(starts), per_text((counts > 0)[place].astype("i8")), [vocabulary.all_tokens] * len(block.ids), per_text(base), per_text(words)
-            yield pa.record_batch([v if isinstance(v, pa.Array) else pa.array(v, f.type) for v, f in zip(values, schema)], schema=schema)
+
+        def texts():
+            for row in rows_of(batches):
+                words = Words(row)
+                counts = np.zeros(len(words.keys), "i8")
+                counts[np.argsort(words.bucket(buckets), kind="stable")] = np.frombuffer(b"".join(row["counts"]), "<i8")
+                symbols = vocabulary.symbols(words.keys)
+                share, base = vocabulary.share(counts, symbols), np.log10(counts + 0.5) - everything
+                yield symbols[words.places], words.sizes, words, counts > 0, share, base
+
+        for symbols, starts, group in together(texts()):
+            scores = np.split(network.score(symbols, starts, end), np.cumsum([len(part[0]) for part in group])[:-1])
+            for found, (_, sizes, words, known, share, base) in zip(scores, group):
+                per_text = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
+                found = (found + share[words.places]) / math.log(10)
+                values = words.ids, sizes, per_text(known[words.places].astype("i8")), [vocabulary.all_tokens] * len(sizes), per_text(base[words.places]), per_text(found)
+                yield pa.record_batch([v if isinstance(v, pa.Array) else pa.array(v, f.type) for v, f in zip(values, schema)], schema=schema)
 
     schema = arrow_schema(columns)
-    return blocks.join(answers, "block").mapInArrow(run, columns)
+    return words.join(answers, "block").mapInArrow(run, columns)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import bpe, exact, gru, language, language_model, licenses, packing, quality, repeats, sharding, similar
-from tessera.llm.blocks import Block, text_blocks
+from tessera.llm.blocks import text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, kept string, n_chars long"
 
@@ -232,25 +232,76 @@ def test_likelihoods(docs, rows):
 
 def test_rounds_share_out_all_training_documents(docs, rows):
     learned = []
-    for row in text_blocks(docs.withColumn("_training", F.col("doc_id") % 3 > 0)).collect():
-        block = Block(row.asDict())
+    for row in language_model.words_of_blocks(text_blocks(docs.withColumn("_training", F.col("doc_id") % 3 > 0))).collect():
+        words = language_model.Words(row.asDict())
         for nth in range(language_model.ROUNDS):
-            learned += block.ids[language_model.lesson(block, row["block"], nth)].tolist()
+            learned += words.ids.take(language_model.lesson(words, nth)).to_pylist()
     assert sorted(learned) == sorted(doc_id for doc_id, *_ in rows if doc_id % 3)
 
 
 def test_every_training_symbol_is_learned_once():
     sizes = [1, 700, 3, 40, 1, 5000, 64]
     starts, seen = np.cumsum([0, *sizes]), []
-    symbols = np.arange(starts[-1]) % (2 * gru.CLASS_WORDS)
-    network = gru.Network(gru.new_weights(np.ones((2, gru.CLASS_WORDS)), np.ones(3)))
-    learn = network.train_window
-    network.train_window = lambda state, window, fresh: seen.append(window[1:].ravel()) or learn(state, window, fresh)
+    symbols = np.arange(starts[-1]) % 64
+    network = gru.Network(gru.new_weights(np.ones((2, 32)), np.ones(3)))
+    learn = network.gradients
+    network.gradients = lambda state, window, fresh: seen.append(window[1:].ravel()) or learn(state, window, fresh)
     network.train(symbols, starts, 0)
     seen = np.concatenate(seen)
     assert np.bincount(seen[seen >= 0]).tolist() == np.bincount(symbols).tolist()
 
 
+def small_network():
+    """Random weights: 3 classes of 4 words, and 2 more classes."""
+    chance = np.random.default_rng(3)
+    weights = gru.new_weights(np.ones((3, 4)), np.ones(5))
+    return gru.Network({name: chance.normal(0, 0.4, values.shape).astype("f4") for name, values in weights.items()})
+
+
+def plain_scores(weights, texts, end):
+    """The same network, one symbol after the other."""
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    for text in texts:
+        state, before, size = np.zeros(gru.HIDDEN), end, gru.HIDDEN
+        for symbol in text:
+            x, part = weights["input"][before].astype("f8"), state @ weights["state"]
+            keep, reset = sigmoid(x[:size] + part[:size]), sigmoid(x[size : 2 * size] + part[size : 2 * size])
+            state = keep * state + (1 - keep) * np.tanh(x[2 * size :] + reset * part[2 * size :])
+            group = symbol // 4 if symbol < 12 else symbol - 9
+            chance = softmax(state @ weights["class"] + weights["class_bias"])[group]
+            if symbol < 12:
+                chance *= softmax(state @ weights["word"][group] + weights["word_bias"][group])[symbol % 4]
+            yield math.log(chance)
+            before = symbol
+
+
+def test_network_equals_a_plain_one():
+    sizes, network = [1, 90, 3, 1, 40, 700], small_network()
+    symbols, starts = np.random.default_rng(4).integers(0, 14, sum(sizes)), np.cumsum([0, *sizes])
+    expected = list(plain_scores(network.weights, np.split(symbols, starts[1:-1]), 13))
+    assert network.score(symbols, starts, 13) == pytest.approx(expected, abs=1e-4)
+
+
+def test_gradients_are_slopes_of_the_likelihood():
+    network, texts = small_network(), [[3, 13, 0, 7], [11, 2, 2, 5, 12, 13]]
+    lanes = np.full((7, 2), gru.NOTHING)
+    lanes[0] = 13
+    for lane, text in enumerate(texts):
+        lanes[1 : len(text) + 1, lane] = text
+    _, grads = network.gradients(np.zeros((gru.HIDDEN, 2), "f4"), lanes, np.zeros((6, 2), bool))
+    for name, (rows, grad) in grads.items():
+        full = np.zeros(network.weights[name].shape)
+        full[rows] = grad
+        for at in np.argsort(-np.abs(full), axis=None)[[0, 1, 4]]:
+            at, sums = np.unravel_index(at, full.shape), []
+            for step in (1e-3, -1e-3):
+                weights = {key: values.astype("f8") for key, values in network.weights.items()}
+                weights[name][at] += step
+                sums.append(sum(plain_scores(weights, texts, 13)))
+            assert full[at] == pytest.approx((sums[1] - sums[0]) / 2e-3, rel=1e-2)
+
+
 def test_empty_tables(empty):
     ranks = bpe.read_ranks(bpe.vocabulary_file(None, "byte_bpe_50k.json"))
     results = [
