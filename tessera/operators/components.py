@@ -118,3 +118,27 @@ def largest_components(components: DataFrame, top: int = 10) -> DataFrame:
         "rank", F.row_number().over(Window.orderBy(F.desc("size"), F.asc("label"))).cast("int")
     )
     return ranked.select("rank", "label", "size")
+
+
+def merge_delivery(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """(id, label, old_label) after new adjacency lines have joined a graph of known components.
+
+    Only the delivered arcs are followed, between the components of their ends.  ``old_label`` is
+    NULL for new vertices.
+    """
+    arcs = adjacency.select(F.col("id").alias("src"), F.explode(F.concat(F.array("id"), "neighbors")).alias("dst")).distinct().checkpoint()
+    for end in ("src", "dst"):
+        known = labels.select(F.col("id").alias(end), "label")
+        arcs = lookup_join(arcs, known, end).withColumn(end, F.coalesce("label", end)).drop("label").checkpoint()
+    joined = connected_components(arcs).select(F.col("id").alias("old_label"), F.col("label").alias("joined")).checkpoint()
+    before = labels.select("id", F.col("label").alias("old_label")).checkpoint()
+    kept = lookup_join(before, joined, "old_label").select("id", F.coalesce("joined", "old_label").alias("label"), "old_label")
+    added = joined.join(labels, F.col("old_label") == F.col("id"), "left_anti")
+    return kept.unionByName(added.select(F.col("old_label").alias("id"), F.col("joined").alias("label"), F.lit(None).cast("long").alias("old_label")))
+
+
+def grown_components(merged: DataFrame) -> DataFrame:
+    """(old_label, old_size, new_label, new_size) of the components that :func:`merge_delivery` made larger."""
+    old = merged.where("old_label IS NOT NULL").groupBy("old_label", F.col("label").alias("new_label")).agg(F.count("*").alias("old_size"))
+    new = merged.groupBy(F.col("label").alias("new_label")).agg(F.count("*").alias("new_size"))
+    return old.join(new, "new_label").where("new_size > old_size").select("old_label", "old_size", "new_label", "new_size")

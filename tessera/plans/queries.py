@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import components as cc
+from tessera.operators import density as dn
 from tessera.operators import distances as sp
 from tessera.operators import events as ev
+from tessera.operators import forest as fo
 from tessera.operators import labels as lp
 from tessera.operators import links as lk
 from tessera.operators import matrix as mx
@@ -101,6 +103,23 @@ def read_adjacency(spark: SparkSession, folder: str, quarantine: str | None = No
     return jobs.quarantined(adj.split_adjacency_lines(lines), quarantine or fresh_dir(spark, "adjacency_quarantine"))
 
 
+def merge_graph_delivery(
+    spark: SparkSession, folder: str, labels: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Components of the stored graph that grow by a delivery of adjacency files.
+
+    The new label of every vertex is saved in the new folder ``labels`` for the next delivery, and
+    bad lines of both inputs under ``quarantine``.
+    """
+    quarantine = quarantine or fresh_dir(spark, "delivery_quarantine")
+    tables = Tables(spark, folder)
+    delivery = tables.lines("batch_lines").where(F.col("path").startswith("graph/"))
+    stored = jobs.quarantined(adj.split_adjacency_lines(tables.lines("adj_lines")), f"{quarantine}/stored")
+    added = jobs.quarantined(adj.split_adjacency_lines(delivery), f"{quarantine}/delivered")
+    before = cc.connected_components(adj.explode_adjacency(stored), stored.select("id")).checkpoint()
+    return cc.grown_components(snapshot(cc.merge_delivery(before, added), labels or fresh_dir(spark, "component_labels")))
+
+
 # ---- weighted links and distances ----------------------------------------------------
 
 def seed_distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,3 +412,17 @@ def multiply_tables_summary(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "tables")
     tables.multiply_tables(spark, m, n, root)
     return tables.multiply_tables(spark, m, n, root)
+
+
+# ---- structure of the link graph -------------------------------------------------------
+
+def minimum_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return fo.minimum_spanning_forest(Tables(spark, folder).links())
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return dn.core_numbers(Tables(spark, folder).links().select("src", "dst"))
+
+
+def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return dn.triangle_counts(Tables(spark, folder).links().select("src", "dst"))
