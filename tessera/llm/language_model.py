@@ -35,6 +35,8 @@ from tessera.llm.texts import arrow_schema
 
 #: Classes of the frequent words of a single block; each class has as many words as there are classes.
 CLASSES = 32
+#: A word with a symbol makes up at least one in this many tokens, times the number of such words.
+RAREST = 16
 #: All other words go by their last byte.
 ENDINGS = 32
 ROUNDS = 3
@@ -70,7 +72,7 @@ def rows_of(batches):
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-WORDS = "block long, ids binary, training binary, sizes binary, keys binary, places binary"
+WORDS = "block long, learned long, ids binary, training binary, sizes binary, keys binary, places binary"
 
 
 class Words:
@@ -101,7 +103,7 @@ def words_of_blocks(blocks: DataFrame) -> DataFrame:
             keys, starts = tokens_of(block)
             keys, places = np.unique(keys, return_inverse=True)
             training = block.rows["_training"].to_numpy(zero_copy_only=False).astype("?")
-            values = row["block"], to_ipc(block.rows.select(["doc_id"])), *(v.tobytes() for v in (training, np.diff(starts).astype("<u4"), keys, places.astype("<u4")))
+            values = row["block"], int(np.diff(starts)[training].sum()), to_ipc(block.rows.select(["doc_id"])), *(v.tobytes() for v in (training, np.diff(starts).astype("<u4"), keys, places.astype("<u4")))
             yield pa.record_batch([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
     schema = arrow_schema(WORDS)
@@ -138,11 +140,11 @@ def classes_for(blocks: int) -> int:
     return round(CLASSES * max(1, blocks) ** 0.125)
 
 
-def added_counts(table: pa.Table, frequent: int) -> pa.Table:
+def added_counts(table: pa.Table, fewest: int) -> pa.Table:
     """Counts of a bucket's words over all blocks.
 
     The answer to each block comes in the order of its keys.  Further rows have the
-    totals of each ending and the ``frequent`` most frequent words.
+    totals of each ending and the words that occur ``fewest`` times or more.
     """
     parts = [np.frombuffer(keys, "<u8") for keys in table["keys"].to_pylist()]
     counts = np.concatenate([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()])
@@ -151,8 +153,8 @@ def added_counts(table: pa.Table, frequent: int) -> pa.Table:
     answers = np.split(total[place], np.cumsum([*map(len, parts)])[:-1])
     ending = (keys >> np.uint64(59)).astype("i8")
     words, tokens = np.bincount(ending, weights=total > 0, minlength=ENDINGS), np.bincount(ending, weights=total, minlength=ENDINGS)
-    top = np.argsort(-total, kind="stable")[:frequent]
-    top = [{"n": int(total[i]), "key": int(keys[i].astype("i8"))} for i in top.tolist() if total[i]]
+    top = np.flatnonzero(total >= fewest)
+    top = [{"n": int(total[i]), "key": int(keys[i].astype("i8"))} for i in top.tolist()]
     n, none = len(parts), [None]
     columns = [
         table["block"].to_pylist() + none * ENDINGS,
@@ -295,9 +297,12 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = text_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("_training")))
     words = words_of_blocks(blocks)
-    classes = classes_for(words.count())
+    size = words.agg(F.count("*").alias("blocks"), F.sum("learned").alias("tokens")).first()
+    classes = classes_for(size["blocks"])
+    # Rarer words get no symbol.  So all buckets together have a bounded number of candidates.
+    fewest = max(1, (size["tokens"] or 0) // (RAREST * classes * classes))
     counts = block_counts(words, buckets).groupBy("bucket")
-    added = staged(counts.applyInArrow(lambda table: added_counts(table, classes * classes), ADDED), "word-counts")
+    added = staged(counts.applyInArrow(lambda table: added_counts(table, fewest), ADDED), "word-counts")
     vocabulary = Vocabulary(added, classes)
     shared = spark.sparkContext.broadcast((vocabulary, trained(words, vocabulary)))
     answers = added.where("block IS NOT NULL").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "counts")))["counts"].alias("counts"))
