@@ -79,17 +79,17 @@ class Network:
 
         ``symbols`` has a row for each step; ``goes_on`` is 0 where a text begins.
         """
-        values = np.ascontiguousarray(self.weights["input"].take(symbols, axis=0).transpose(0, 2, 1))
+        half = np.repeat(np.array([0.5, 0.5, 1], "f4"), HIDDEN)  # logistic(x) = tanh(x / 2) / 2 + 1 / 2
+        values = np.ascontiguousarray((self.weights["input"] * half).take(symbols, axis=0).transpose(0, 2, 1))
         steps, _, lanes = values.shape
         befores, afters = np.empty((2, steps, HIDDEN, lanes), "f4")
-        parts, weights = np.empty_like(values), np.ascontiguousarray(self.weights["state"].T)
+        parts, weights = np.empty_like(values), np.ascontiguousarray((self.weights["state"] * half).T)
         for at in range(steps):
             before, after, value, part = befores[at], afters[at], values[at], parts[at]
             np.multiply(state, 1 if goes_on is None else goes_on[at], out=before)
             np.matmul(weights, before, out=part)
             gates, new = value[: 2 * HIDDEN], value[2 * HIDDEN :]
             gates += part[: 2 * HIDDEN]
-            gates *= 0.5
             np.tanh(gates, out=gates)
             gates *= 0.5
             gates += 0.5
@@ -203,10 +203,9 @@ class Network:
             later *= goes_on[at]
         grads["state"] = ..., np.matmul(befores, slopes.transpose(0, 2, 1)).sum(axis=0)
         np.multiply(by_new, errors, out=slopes[:, 2 * HIDDEN :])
-        rows, place = np.unique(inputs, return_inverse=True)
-        cells = place.reshape(steps, 1, lanes) + np.arange(0, 3 * HIDDEN * len(rows), len(rows))[:, None]
-        sums = np.bincount(cells.ravel(), slopes.ravel(), 3 * HIDDEN * len(rows))
-        grads["input"] = rows, sums.reshape(3 * HIDDEN, -1).T.astype("f4")
+        sorted_inputs = np.argsort(inputs, axis=None, kind="stable")
+        rows, first = np.unique(inputs.ravel()[sorted_inputs], return_index=True)
+        grads["input"] = rows, np.add.reduceat(slopes.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN).take(sorted_inputs, axis=0), first, axis=0)
         return afters[-1], grads
 
     def update(self, grads: dict, scale: float) -> None:
