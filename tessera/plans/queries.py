@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import bridges as br
 from tessera.operators import components as cc
 from tessera.operators import density as dn
 from tessera.operators import distances as sp
@@ -426,3 +427,7 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dn.triangle_counts(Tables(spark, folder).links().select("src", "dst"))
+
+
+def critical_links(spark: SparkSession, folder: str) -> DataFrame:
+    return br.critical_links(adj.explode_adjacency(Tables(spark, folder).adjacency()))
