@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import staged
+from tessera.llm.texts import free_name
 
 #: Runs of ASCII white space other than one single space.
 LONG_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -53,6 +54,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
     Of rows that repeat the smallest id too, one stays.  Rows get a key for this and are
     staged with it, since ids may be NULL or shared by different texts.
     """
-    docs = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
-    stays = exact_duplicates(docs, "__row").where("kept").groupBy("text_sha256").agg(F.min("__row").alias("__row"))
-    return docs.join(stays, "__row", "left_semi").drop("__row")
+    row = free_name(docs, "_row")
+    docs = staged(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    stays = exact_duplicates(docs, row).where("kept").groupBy("text_sha256").agg(F.min(row).alias(row))
+    return docs.join(stays, row, "left_semi").drop(row)

@@ -225,15 +225,15 @@ def known_elsewhere(table: pa.Table) -> pa.Table:
     return pa.table({"bucket": table["bucket"], "block": table["block"], "masks": pa.array(masks, pa.binary())})
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, report: str = REPORT) -> DataFrame:
     """``docs`` without the passages that documents with smaller ids have.
 
     ``text`` holds what is left, without characters of which only a part is left.  The
-    column ``_repeats`` reports ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
+    column ``report`` tells ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     the SHA-256 of the bytes left; it replaces a column of that name.
     """
     spark = docs.sparkSession
-    docs = docs.select(*[c for c in docs.columns if c != REPORT])
+    docs = docs.select(*[c for c in docs.columns if c != report])
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = text_blocks(docs)
     shared = held_hashes(blocks, buckets).groupBy("bucket").applyInArrow(shared_hashes, "block long, shared binary")
@@ -243,7 +243,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     masks = masks.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "masks")))["masks"].alias("masks"))
 
     columns = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    report, report_type = T.StructType.fromDDL(columns), pa.struct(arrow_schema(columns))
+    told, told_type = T.StructType.fromDDL(columns), pa.struct(arrow_schema(columns))
     names = docs.columns
     fields = [T.StructField(f.name, T.StringType() if f.name == "text" else f.dataType) for f in docs.schema]
 
@@ -259,9 +259,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 mask = np.where(block.ids[doc] > least[place], np.uint64(2**64 - 1), mask[place])
                 texts, reports = removed(block, first, number, mask)
                 columns = {**dict(zip(block.rows.schema.names, block.rows.columns)), "text": pa.array(texts, pa.string())}
-                yield pa.record_batch([*(columns[name] for name in names), pa.array(reports, report_type)], names=[*names, REPORT])
+                yield pa.record_batch([*(columns[name] for name in names), pa.array(reports, told_type)], names=[*names, report])
 
-    return blocks.join(masks, "block", "left").mapInArrow(run, T.StructType([*fields, T.StructField(REPORT, report)]))
+    return blocks.join(masks, "block", "left").mapInArrow(run, T.StructType([*fields, T.StructField(report, told)]))
 
 
 def removed(block: Block, first: np.ndarray, number: np.ndarray, mask: np.ndarray) -> tuple[list, list]:

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import staged
-from tessera.llm.texts import id_and_text, slices
+from tessera.llm.texts import free_name, id_and_text, slices
 from tessera.operators.components import connected_components
 
 WORDS, PERCENT = 5, 80
@@ -306,5 +306,6 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 def keep_first_of_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their group, with all their columns."""
-    dropped = near_duplicates(docs, words, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped_id"))
-    return docs.join(dropped, F.col("doc_id").cast("long") == F.col("__dropped_id"), "left_anti")
+    other = free_name(docs, "_dropped_id")
+    dropped = near_duplicates(docs, words, percent).where("doc_id <> component_id").select(F.col("doc_id").alias(other))
+    return docs.join(dropped, F.col("doc_id").cast("long") == F.col(other), "left_anti")

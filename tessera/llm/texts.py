@@ -28,6 +28,14 @@ def arrow_schema(columns: str) -> pa.Schema:
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in columns.split(", "))])
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the two columns that operators read, the text as its UTF-8 bytes."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
