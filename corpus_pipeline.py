@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm import bpe, exact, packing, quality, repeats, similar
 from tessera.llm.blocks import staged
 from tessera.llm.queries import documents
+from tessera.llm.texts import free_name
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that earlier ones have."""
-    left = repeats.without_repeats(docs).drop(repeats.REPORT)
+    report = free_name(docs, repeats.REPORT)
+    left = repeats.without_repeats(docs, report).drop(report)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
