@@ -7,7 +7,8 @@ No task can sort the suffixes of a whole corpus, so they are dealt out by conten
 string belongs to the least hash among its grams of twenty bytes.  Neighbouring strings
 mostly share it, and equal strings always do.
 
-1. Blocks of documents tell which hashes they hold; those of a single document need no look.
+1. Blocks of documents tell which hashes they hold, in a few bytes each, and learn by a bit for
+   each which ones others hold.  Those of a single document need no look.
 2. For the others, each block sends its distinct segments (runs of strings with one hash)
    with the smallest id that has them.  A copy counts once per block, so that passages in
    very many documents stay small.
@@ -25,11 +26,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.blocks import Block, staged, text_blocks
+from tessera.llm.blocks import BLOCK_BYTES, Block, staged, text_blocks
 from tessera.llm.suffixes import groups_of, sort_suffixes
 from tessera.llm.texts import arrow_schema
 
@@ -37,6 +39,7 @@ LENGTH = 50
 GRAM = 20
 #: Strings of a segment, as many as a mask has bits.
 MOST_STRINGS = 64
+ALL_STRINGS = np.uint64(2**64 - 1)
 #: Strings hashed at once, so that the arrays stay in the processor's cache.
 SLICE = 1 << 15
 REPORT = "_repeats"
@@ -82,103 +85,125 @@ def segments(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[n
     return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.zeros(0, t) for t in ("u8", "i8", "i8", "i8"))
 
 
-def shared_segments(block: Block, shared: np.ndarray):
-    """The segments with one of the ``shared`` hashes (sorted).
+class HeldHashes:
+    """The segments of a block by the bucket of their hash, then by hash."""
+
+    def __init__(self, block: Block, buckets: int):
+        self.hashes, self.doc, self.first, self.number = segments(np.frombuffer(block.text, "u1"), block.starts, block.sizes)
+        keys = (self.hashes % np.uint64(buckets)) << np.uint64(48) | self.hashes
+        self.order = np.argsort(keys, kind="stable")
+        self.bounds = groups_of(keys[self.order])
+        self.distinct = keys[self.order][self.bounds[:-1]]
+        bucket = self.distinct >> np.uint64(48)
+        #: Where each bucket with a hash begins among the distinct ones, with the end.
+        self.parts = groups_of(bucket)
+        self.buckets = bucket[self.parts[:-1]].astype("i4")
+        self.ids = block.ids[self.doc]
+
+    def values(self, buckets: int) -> np.ndarray:
+        """The distinct hashes in four bytes.  Where two get the same, segments are compared in vain."""
+        return ((self.distinct & np.uint64(2**48 - 1)) // np.uint64(buckets)).astype("<u4")
+
+    def shared(self, masks: list[bytes] | None) -> np.ndarray:
+        """Places of the segments whose hash another document has, by the answers of all buckets."""
+        if not len(self.order):
+            return self.order
+        ids = self.ids[self.order]
+        found = np.minimum.reduceat(ids, self.bounds[:-1]) < np.maximum.reduceat(ids, self.bounds[:-1])
+        for mask, begin, end in zip(masks, self.parts[:-1].tolist(), self.parts[1:].tolist(), strict=True):
+            found[begin:end] |= np.unpackbits(np.frombuffer(mask, "u1"), count=end - begin).astype(bool)
+        kept = np.zeros(len(self.order), bool)
+        kept[self.order] = np.repeat(found, np.diff(self.bounds))
+        return np.flatnonzero(kept)
+
+
+def shared_segments(block: Block, masks: list[bytes] | None, buckets: int):
+    """The segments whose hash another document has.
 
     Returns each one's document, first string, number and place among the distinct ones, and
-    of these the bytes, hash and smallest id.
+    of these the bytes, bucket and smallest id.
     """
-    hashes, doc, first, number = segments(np.frombuffer(block.text, "u1"), block.starts, block.sizes)
-    if not len(shared):
-        hashes = hashes[:0]
-    kept = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)] == hashes) if len(hashes) else np.zeros(0, "i8")
-    doc, first, number, ids = doc[kept], first[kept], number[kept], block.ids[doc[kept]]
+    held = HeldHashes(block, buckets)
+    kept = held.shared(masks)
+    doc, first, number = held.doc[kept], held.first[kept], held.number[kept]
     distinct: dict[bytes, int] = {}
     text = block.text
     place = np.fromiter(
         (distinct.setdefault(text[a:b], len(distinct)) for a, b in zip(first.tolist(), (first + number + LENGTH - 1).tolist())), "i8", len(kept)
     )
     least = np.full(len(distinct), np.iinfo("i8").max)
-    np.minimum.at(least, place, ids)
-    of = np.zeros(len(distinct), "u8")
-    of[place] = hashes[kept]
-    return doc, first, number, place, list(distinct), of, least
+    np.minimum.at(least, place, held.ids[kept])
+    bucket = np.zeros(len(distinct), "i8")
+    bucket[place] = held.hashes[kept] % np.uint64(buckets)
+    return doc, first, number, place, list(distinct), bucket, least
 
 
 def held_hashes(blocks: DataFrame, buckets: int) -> DataFrame:
-    """The hashes of each block; an odd number means that two of its documents have it."""
+    """The distinct hashes of each block."""
 
     def run(batches):
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                block = Block(row)
-                hashes, doc, _, _ = segments(np.frombuffer(block.text, "u1"), block.starts, block.sizes)
-                order = np.argsort(hashes, kind="stable")
-                bounds = groups_of(hashes[order])
-                if not len(order):
-                    continue
-                ids = block.ids[doc[order]]
-                several = np.minimum.reduceat(ids, bounds[:-1]) < np.maximum.reduceat(ids, bounds[:-1])
-                values = hashes[order][bounds[:-1]] * np.uint64(2) + several.astype("u8")
-                bucket = (values >> np.uint64(1)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets), "right")
-                parts = np.split(values[order], ends[:-1])
-                packed = [part.view("u1").reshape(-1, 8)[:, :7].tobytes() for part in parts]
-                yield pa.record_batch([pa.array(range(buckets), pa.int32()), pa.array([row["block"]] * buckets, pa.int64()), pa.array(packed, pa.binary())], names=["bucket", "block", "hashes"])
+                held = HeldHashes(Block(row), buckets)
+                values = held.values(buckets)
+                packed = [values[a:b].tobytes() for a, b in zip(held.parts[:-1].tolist(), held.parts[1:].tolist())]
+                yield pa.record_batch([pa.array(held.buckets), pa.array([row["block"]] * len(packed), pa.int64()), pa.array(packed, pa.binary())], names=["bucket", "block", "hashes"])
 
     return blocks.mapInArrow(run, "bucket int, block long, hashes binary")
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 7, 8), "u1")
-    wide[:, :7] = np.frombuffer(packed, "u1").reshape(-1, 7)
-    return wide.view("<u8").ravel()
-
-
 def shared_hashes(table: pa.Table) -> pa.Table:
-    """Of one bucket's hashes, those that occur in two documents, for each block."""
-    parts = [unpack(packed) for packed in table["hashes"].to_pylist()]
+    """For each block a bit for each of its hashes in one bucket: whether another block has it."""
+    parts = [np.frombuffer(packed, "<u4") for packed in table["hashes"].to_pylist()]
     values = np.concatenate(parts)
-    source = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
-    order = np.argsort(values >> np.uint64(1), kind="stable")
-    hashes, source = values[order] >> np.uint64(1), source[order]
-    bounds = groups_of(hashes)
-    if not len(order):
-        return pa.table({"block": pa.array([], pa.int64()), "shared": pa.array([], pa.binary())})
-    shared = (np.diff(bounds) > 1) | (np.add.reduceat(values[order] & np.uint64(1), bounds[:-1]) > 0)
-    kept = np.repeat(shared, np.diff(bounds))
-    hashes, source = hashes[kept], source[kept]
-    order = np.argsort(source, kind="stable")
-    parts = np.split(hashes[order], np.searchsorted(source[order], np.arange(1, len(parts))))
-    return pa.table({"block": table["block"], "shared": pa.array([part.tobytes() for part in parts], pa.binary())})
+    order = np.argsort(values, kind="stable")
+    times = np.diff(groups_of(values[order]))
+    shared = np.zeros(len(values), bool)
+    shared[order] = np.repeat(times > 1, times)
+    masks = [np.packbits(part).tobytes() for part in np.split(shared, np.cumsum([*map(len, parts)])[:-1])]
+    return pa.table({"bucket": table["bucket"], "block": table["block"], "shared": pa.array(masks, pa.binary())})
 
 
-def joined(parts) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(parts or ()), "<u8"))
+def by_bucket(answers: DataFrame, column: str) -> DataFrame:
+    """What all buckets answered each block, in the order of the buckets."""
+    return answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", column)))[column].alias(column))
 
 
 def sent_segments(blocks: DataFrame, buckets: int) -> DataFrame:
     """Distinct segments of each block with the smallest id that has them."""
+    columns = "bucket int, block long, texts binary, sizes binary, least binary"
+    schema = arrow_schema(columns)
+
+    def packed_rows(rows):
+        return pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     def run(batches):
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                _, _, _, _, texts, hashes, least = shared_segments(Block(row), joined(row["shared"]))
-                bucket = (hashes % np.uint64(buckets)).astype("i8")
+                _, _, _, _, texts, bucket, least = shared_segments(Block(row), row["shared"], buckets)
                 order = np.argsort(bucket, kind="stable")
+                rows, size = [], 0
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
                     found = [texts[i] for i in part.tolist()]
-                    values = int(bucket[part[0]]), row["block"], b"".join(found), np.array([*map(len, found)], "<i4").tobytes(), least[part].tobytes()
-                    yield pa.record_batch([pa.array([v], t) for v, t in zip(values, (pa.int32(), pa.int64(), *[pa.binary()] * 3))], names=["bucket", "block", "texts", "sizes", "least"])
+                    packed = zstandard.compress(b"".join(found), 1)
+                    rows.append((int(bucket[part[0]]), row["block"], packed, np.array([*map(len, found)], "u1").tobytes(), least[part].tobytes()))
+                    size += len(packed)
+                    if size > BLOCK_BYTES:
+                        yield packed_rows(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield packed_rows(rows)
+
+    return blocks.mapInArrow(run, columns)
 
-    return blocks.mapInArrow(run, "bucket int, block long, texts binary, sizes binary, least binary")
 
+def smallest_ids(segments: list[bytes], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of those distinct segments that share their hash, the smallest id that has it.
 
-def smallest_ids(segments: list[bytes], least: np.ndarray) -> list[np.ndarray]:
-    """For each string of distinct segments the smallest id that has it."""
+    Returns the places of these segments, and a row of ids for each.
+    """
     text = np.frombuffer(b"".join(segments), "u1")
     sizes = np.array([*map(len, segments)])
     starts = np.cumsum(sizes) - sizes
@@ -193,10 +218,9 @@ def smallest_ids(segments: list[bytes], least: np.ndarray) -> list[np.ndarray]:
     order, begins = sort_suffixes(text.tobytes(), starts[of] + nth, LENGTH)
     if len(order):
         ids[order] = np.repeat(np.minimum.reduceat(ids[order], begins[:-1]), np.diff(begins))
-    found = [np.full(n, i) for n, i in zip(number.tolist(), least.tolist())]
-    for segment, part in zip(several.tolist(), np.split(ids, np.cumsum(number[several])[:-1])):
-        found[segment] = part
-    return found
+    smallest = np.full((len(several), MOST_STRINGS), np.iinfo("i8").max)
+    smallest[np.arange(MOST_STRINGS) < number[several][:, None]] = ids
+    return several, smallest
 
 
 def first_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -209,19 +233,24 @@ def known_elsewhere(table: pa.Table) -> pa.Table:
     """For each block, a mask for each segment it sent: the strings that a smaller id has."""
     distinct: dict[bytes, int] = {}
     places, ids = [], []
-    for row in table.select(["texts", "sizes", "least"]).to_pylist():
-        ends = np.cumsum(np.frombuffer(row["sizes"], "<i4")).tolist()
-        texts = row["texts"]
+    for texts, sizes, own in zip(table["texts"], table["sizes"], table["least"]):
+        ends = np.cumsum(np.frombuffer(sizes.as_py(), "u1"), dtype="i8").tolist()
+        texts = zstandard.decompress(texts.as_py())
         places.append(np.array([distinct.setdefault(texts[a:b], len(distinct)) for a, b in zip([0, *ends], ends)]))
-        ids.append(np.frombuffer(row["least"], "<i8"))
+        ids.append(np.frombuffer(own.as_py(), "<i8"))
     least = np.full(len(distinct), np.iinfo("i8").max)
-    np.minimum.at(least, np.concatenate(places), np.concatenate(ids))
-    found = smallest_ids(list(distinct), least)
-    number = np.array([*map(len, found)])
-    smallest = np.full((len(found), MOST_STRINGS), np.iinfo("i8").max)
-    smallest[np.arange(MOST_STRINGS) < number[:, None]] = np.concatenate(found)
+    for place, own in zip(places, ids):
+        np.minimum.at(least, place, own)
+    several, smallest = smallest_ids(list(distinct), least)
+    row_of = np.full(len(distinct), -1)
+    row_of[several] = np.arange(len(several))
     bits = np.uint64(1) << np.arange(MOST_STRINGS, dtype="u8")
-    masks = [((smallest[place] < own[:, None]) * bits).sum(axis=1, dtype="u8").tobytes() for place, own in zip(places, ids)]
+    masks = []
+    for place, own in zip(places, ids):
+        mask = np.where(least[place] < own, ALL_STRINGS, np.uint64(0))
+        some = np.flatnonzero(row_of[place] >= 0)
+        mask[some] = ((smallest[row_of[place[some]]] < own[some, None]) * bits).sum(axis=1, dtype="u8")
+        masks.append(mask.tobytes())
     return pa.table({"bucket": table["bucket"], "block": table["block"], "masks": pa.array(masks, pa.binary())})
 
 
@@ -236,11 +265,11 @@ def without_repeats(docs: DataFrame, report: str = REPORT) -> DataFrame:
     docs = docs.select(*[c for c in docs.columns if c != report])
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = text_blocks(docs)
-    shared = held_hashes(blocks, buckets).groupBy("bucket").applyInArrow(shared_hashes, "block long, shared binary")
-    shared = staged(shared.groupBy("block").agg(F.collect_list("shared").alias("shared")), "shared-hashes")
+    shared = held_hashes(blocks, buckets).groupBy("bucket").applyInArrow(shared_hashes, "bucket int, block long, shared binary")
+    shared = staged(by_bucket(shared, "shared"), "shared-hashes")
     blocks = blocks.join(shared, "block", "left")
     masks = sent_segments(blocks, buckets).groupBy("bucket").applyInArrow(known_elsewhere, "bucket int, block long, masks binary")
-    masks = masks.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "masks")))["masks"].alias("masks"))
+    masks = by_bucket(masks, "masks")
 
     columns = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     told, told_type = T.StructType.fromDDL(columns), pa.struct(arrow_schema(columns))
@@ -252,11 +281,11 @@ def without_repeats(docs: DataFrame, report: str = REPORT) -> DataFrame:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 block = Block(row)
-                doc, first, number, place, _, hashes, least = shared_segments(block, joined(row["shared"]))
-                order = np.argsort((hashes % np.uint64(buckets)).astype("i8"), kind="stable")
+                doc, first, number, place, _, bucket, least = shared_segments(block, row["shared"], buckets)
+                order = np.argsort(bucket, kind="stable")
                 mask = np.zeros(len(order), "u8")
                 mask[order] = np.frombuffer(b"".join(row["masks"] or ()), "<u8")
-                mask = np.where(block.ids[doc] > least[place], np.uint64(2**64 - 1), mask[place])
+                mask = np.where(block.ids[doc] > least[place], ALL_STRINGS, mask[place])
                 texts, reports = removed(block, first, number, mask)
                 columns = {**dict(zip(block.rows.schema.names, block.rows.columns)), "text": pa.array(texts, pa.string())}
                 yield pa.record_batch([*(columns[name] for name in names), pa.array(reports, told_type)], names=[*names, report])

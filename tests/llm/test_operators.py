@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import bpe, exact, gru, language, language_model, licenses, packing, quality, repeats, sharding, similar
-from tessera.llm.blocks import text_blocks
+from tessera.llm.blocks import Block, text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, kept string, n_chars long"
 
@@ -134,6 +134,20 @@ def test_repeated_passages(docs, rows):
     assert {i: tuple(row[repeats.REPORT]) for i, row in by_id(got).items()} == expected
 
 
+def test_repeated_passages_of_many_small_blocks(docs, monkeypatch):
+    expected = {i: tuple(row[repeats.REPORT]) for i, row in by_id(repeats.without_repeats(docs)).items()}
+    bucketed = []
+    held_hashes = repeats.held_hashes
+    monkeypatch.setattr(repeats, "text_blocks", lambda docs: text_blocks(docs, 200))
+    monkeypatch.setattr(repeats, "held_hashes", lambda blocks, buckets: bucketed.append((blocks, buckets)) or held_hashes(blocks, buckets))
+    got = repeats.without_repeats(docs)
+    assert {i: tuple(row[repeats.REPORT]) for i, row in by_id(got).items()} == expected
+    (blocks, buckets), = bucketed
+    told = held_hashes(blocks, buckets).selectExpr("sum(length(hashes))").first()[0]
+    distinct = sum(len(repeats.HeldHashes(Block(row.asDict()), buckets).distinct) for row in blocks.collect())
+    assert told == 4 * distinct
+
+
 def test_encoding_equals_the_reference_tokeniser(docs, rows):
     ranks = bpe.read_ranks(bpe.vocabulary_file(None, "byte_bpe_50k.tiktoken"))
     known = tiktoken.Encoding("known", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
