@@ -40,6 +40,11 @@ GRAM = 20
 #: Strings of a segment, as many as a mask has bits.
 MOST_STRINGS = 64
 ALL_STRINGS = np.uint64(2**64 - 1)
+#: Blocks for each bucket of hashes, so that a bucket doesn't grow with the corpus.
+BUCKET_BLOCKS = 4
+MOST_BUCKETS = 1 << 15
+#: Blocks that a task takes at once.
+TASK_BLOCKS = 8
 #: Strings hashed at once, so that the arrays stay in the processor's cache.
 SLICE = 1 << 15
 REPORT = "_repeats"
@@ -263,10 +268,14 @@ def without_repeats(docs: DataFrame, report: str = REPORT) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(*[c for c in docs.columns if c != report])
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = text_blocks(docs)
+    number = blocks.count()
+    buckets = min(max(partitions, number // BUCKET_BLOCKS), MOST_BUCKETS)
     shared = held_hashes(blocks, buckets).groupBy("bucket").applyInArrow(shared_hashes, "bucket int, block long, shared binary")
     shared = staged(by_bucket(shared, "shared"), "shared-hashes")
+    if number > partitions * TASK_BLOCKS:
+        blocks = blocks.repartition(number // TASK_BLOCKS, "block")
     blocks = blocks.join(shared, "block", "left")
     masks = sent_segments(blocks, buckets).groupBy("bucket").applyInArrow(known_elsewhere, "bucket int, block long, masks binary")
     masks = by_bucket(masks, "masks")

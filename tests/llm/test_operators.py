@@ -134,7 +134,7 @@ def test_repeated_passages(docs, rows):
     assert {i: tuple(row[repeats.REPORT]) for i, row in by_id(got).items()} == expected
 
 
-def test_repeated_passages_of_many_small_blocks(docs, monkeypatch):
+def test_repeated_passages_of_many_small_blocks(spark, docs, monkeypatch):
     expected = {i: tuple(row[repeats.REPORT]) for i, row in by_id(repeats.without_repeats(docs)).items()}
     bucketed = []
     held_hashes = repeats.held_hashes
@@ -143,6 +143,8 @@ def test_repeated_passages_of_many_small_blocks(docs, monkeypatch):
     got = repeats.without_repeats(docs)
     assert {i: tuple(row[repeats.REPORT]) for i, row in by_id(got).items()} == expected
     (blocks, buckets), = bucketed
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert buckets >= blocks.count() // repeats.BUCKET_BLOCKS > partitions  # more text, more buckets
     told = held_hashes(blocks, buckets).selectExpr("sum(length(hashes))").first()[0]
     distinct = sum(len(repeats.HeldHashes(Block(row.asDict()), buckets).distinct) for row in blocks.collect())
     assert told == 4 * distinct
