@@ -131,6 +131,16 @@ def test_similar_columns_in_groups(spark):
         same_partners(similarity.similar_columns(table, target_rows=target_rows).collect(), cosines(cells))
 
 
+def test_similar_columns_that_meet_in_full_rows(spark):
+    chance = random.Random(5)
+    shapes = [[chance.gauss(0, 1) for _ in range(80)] for _ in range(3)]
+    cells = [(i, j, round(shapes[j % 3][i] + chance.gauss(0, 0.3), 2)) for j in range(45) for i in range(80) if i % 9 == 0 or chance.random() < 0.25]
+    cells += [(0, 100, 2.0), (1, 101, -1.5), (90, 101, 4.0), (90, 102, 1.0)]
+    table = spark.createDataFrame(cells, "i long, j long, v double")
+    for full_row in (2, 30):
+        same_partners(similarity.similar_columns(table, full_row=full_row).collect(), cosines(cells))
+
+
 def test_estimated_cells_of_a_product(spark, small):
     [estimate] = queries.approx_product_cells(spark, small).collect()
     exact = queries.matmul(spark, small).count()
