@@ -60,7 +60,7 @@ def upstream(edges: DataFrame, targets: DataFrame, *, target_rows: int | None =
         return state.select("id", F.lit(False).alias("changed")).unionByName(met).groupBy("id").agg(F.min("changed").alias("changed"))
 
     first = targets.select("id", F.lit(True).alias("changed"))
-    return run_rounds(lambda: first, step, max_rounds=None, store=CheckpointRounds(edges.sparkSession)).state.select("id")
+    return run_rounds(lambda: first, step, max_rounds=None, store=CheckpointRounds(edges.sparkSession), release=prepared.release).state.select("id")
 
 
 def negative_cycle_check(edges: DataFrame, sources: DataFrame, *, target_rows: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.distances import edge_vertices
-from tessera.operators.graph import PreparedArcs
+from tessera.operators.graph import PreparedArcs, placed
 from tessera.plans.iterate import CheckpointRounds
 
 
@@ -82,14 +82,17 @@ def pagerank(
     store = CheckpointRounds(spark)
     arcs = links.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out = arcs.groupBy("src").agg(F.count("*").alias("out"))
-    vertices = edge_vertices(links.select("src", "dst")).join(
-        out.withColumnRenamed("src", "id"), "id", "left"
-    ).select("id", F.coalesce("out", F.lit(0)).alias("out")).checkpoint(eager=True)
+    vertices = placed(
+        edge_vertices(links.select("src", "dst"))
+        .join(out.withColumnRenamed("src", "id"), "id", "left")
+        .select("id", F.coalesce("out", F.lit(0)).alias("out")),
+        ["id"],
+    )
     n = vertices.count()
     prepared = PreparedArcs(arcs, ["dst"], target_rows=target_rows)
     ranks = vertices.select("id", "out", F.lit(1.0 / n).alias("rank"))
     ranks = store.save(0, ranks, 0)
-    for _ in range(rounds):
+    for round_no in range(1, rounds + 1):
         dangling = ranks.where(F.col("out") == 0).agg(F.sum("rank")).collect()[0][0] or 0.0
         senders = ranks.where(F.col("out") > 0).select(
             "id", (F.col("rank") / F.col("out")).alias("share")
@@ -99,7 +102,7 @@ def pagerank(
         )
         base = (1.0 - damping) / n + damping * dangling / n
         ranks = store.save(
-            0,
+            round_no,
             vertices.join(incoming, "id", "left").select(
                 "id",
                 "out",
@@ -107,4 +110,6 @@ def pagerank(
             ),
             0,
         )
+    prepared.release()
+    vertices.unpersist()
     return ranks.select("id", "rank")

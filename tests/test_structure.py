@@ -125,3 +125,19 @@ def test_stored_graph_with_its_delivery(spark, small, tmp_path):
     got = queries.merge_graph_delivery(spark, small, str(tmp_path / "labels"), str(tmp_path / "bad"))
     assert set(map(tuple, got.collect())) == {row for row in expected if row[3] > row[1]}
     assert spark.read.parquet(str(tmp_path / "labels")).count() == len(parts)
+
+
+def test_late_rounds_of_core_numbers_ask_few_vertices(spark, monkeypatch):
+    """A chain that wears away from its end leaves a ring of 200 other vertices alone."""
+    ring = [(1000 + i, 1, 1000 + (i + step) % 200) for i in range(200) for step in (1, 2)]
+    links = ring + [(i, 1, i + 1) for i in range(12)]
+    senders, expand = [], density.PreparedArcs.expand
+
+    def counted(self, frontier, key="id"):
+        senders.append(frontier.count())
+        return expand(self, frontier, key)
+
+    monkeypatch.setattr(density.PreparedArcs, "expand", counted)
+    arcs = spark.createDataFrame(links, "src long, weight long, dst long").select("src", "dst")
+    assert {row["id"]: row["core"] for row in density.core_numbers(arcs).collect()} == plain_cores(links)
+    assert max(senders[2:]) <= 13
