@@ -38,6 +38,7 @@ def negative_cycles(edges: DataFrame, *, target_rows: int | None = None) -> Data
         if done >= FIRST_LOOK and done.bit_count() == 1:
             found = circles(state)
             if found is not None:
+                prepared.release()
                 return found
         total = checked_add(F.col("dist"), F.col("weight"), "a distance and an edge weight")
         offers = prepared.expand(state.where("changed").select("id", "dist"))
@@ -48,6 +49,7 @@ def negative_cycles(edges: DataFrame, *, target_rows: int | None = None) -> Data
         best = F.when(better, F.col("offer")).otherwise(F.col("known")).alias("best")
         state = known.join(offers, "id", "full_outer").select("id", best, better.alias("changed")).select("id", "best.*", "changed").checkpoint()
         done += 1
+    prepared.release()
     return None
 
 
